@@ -83,9 +83,10 @@ def pick_per_key(
     result is repeatable.
     """
     agg = F.max if latest else F.min
-    packed = F.struct(*[F.col(c) for c in list(order) + list(values)])
+    fields = list(dict.fromkeys([*order, *values]))
+    packed = F.struct(*[F.col(c) for c in fields])
     picked = df.groupBy(*keys).agg(agg(packed).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in list(order) + list(values)])
+    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in fields])
 
 
 def latest_rows_with_ties(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
