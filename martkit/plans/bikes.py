@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators import loads
 from martkit.operators.relational import count_by_group, filter_range, summarize_measure
+from martkit.session import warehouse_path
 from martkit.sources.files import read_table
 
 # Riders born in or before this year are "older"; after the second, "younger".
@@ -110,31 +112,37 @@ def build_approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000
 
 
 # ---------------------------------------------------------------------------------------
-# Entry points over a data folder
+# Entry points over a data folder. The summary tables are rebuilt (dropped and written
+# again) under ``output_dir``, by default the session warehouse, and returned as stored.
 
 
-def older_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_older_riders(read_trips(spark, data_dir))
+def _store(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    root = output_dir or warehouse_path(spark, "bikes")
+    return loads.replace_table(df, f"{root.rstrip('/')}/{name}", reads_target=False)
 
 
-def younger_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_younger_riders(read_trips(spark, data_dir))
+def older_riders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_older_riders(read_trips(spark, data_dir)), "older_riders", output_dir)
 
 
-def lifetime_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_lifetime_rides(read_trips(spark, data_dir))
+def younger_riders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_younger_riders(read_trips(spark, data_dir)), "younger_riders", output_dir)
 
 
-def city_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_city_station_counts(read_stations(spark, data_dir))
+def lifetime_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_lifetime_rides(read_trips(spark, data_dir)), "lifetime_rides", output_dir)
 
 
-def station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_station_traffic(read_trips(spark, data_dir))
+def city_station_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_city_station_counts(read_stations(spark, data_dir)), "city_station_counts", output_dir)
 
 
-def trip_duration_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_trip_duration_facts(read_trips(spark, data_dir))
+def station_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_station_traffic(read_trips(spark, data_dir)), "station_traffic", output_dir)
+
+
+def trip_duration_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _store(spark, build_trip_duration_facts(read_trips(spark, data_dir)), "fact_tripduration", output_dir)
 
 
 def oldest_rider(spark: SparkSession, data_dir: str) -> DataFrame:

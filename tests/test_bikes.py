@@ -56,3 +56,53 @@ def test_empty_extreme_gives_no_row(spark):
     trips = spark.createDataFrame([(1, 1990), (2, None), (3, 0)], "bikeid long, birthyear int")
     assert bikes.build_oldest_rider(trips).count() == 0
     assert bikes.build_youngest_rider(trips).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_backfill_matches_sql(spark, data_root, folder, scratch_dir):
+    from martkit.plans import bike_loads
+
+    data_dir = os.path.join(data_root, folder)
+    df = bike_loads.trips_monthly_backfill(spark, data_dir, output_path=os.path.join(scratch_dir, "trips"))
+    assert_same_rows(df, data_dir, reference_sql("trips_monthly_backfill"))
+
+
+def test_month_reload_leaves_other_months(spark, scratch_dir):
+    import datetime as dt
+
+    from martkit.plans import bike_loads
+
+    trips = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 5)), (2, dt.datetime(2025, 2, 5)), (3, dt.datetime(2025, 2, 6))],
+        "trip_id long, start_time timestamp_ntz",
+    )
+    path = os.path.join(scratch_dir, "t")
+    bike_loads.load_trip_months(trips, path, dt.date(2025, 1, 1), dt.date(2025, 2, 1))
+    only_feb = trips.where("trip_id = 3")
+    bike_loads.load_trip_months(only_feb, path, dt.date(2025, 2, 1), dt.date(2025, 2, 1))
+    got = sorted(r.trip_id for r in spark.read.parquet(path).collect())
+    assert got == [1, 3]
+
+
+def test_load_and_check_rejects_and_fails_on_empty(spark, scratch_dir):
+    from martkit.operators.quality import DataQualityError
+    from martkit.plans import bike_loads
+    from martkit.specs import ColumnSpec, TableSpec
+
+    spec = TableSpec("t", [ColumnSpec("k", "int", nullable=False), ColumnSpec("v", "string")])
+    src = os.path.join(scratch_dir, "src.csv")
+    with open(src, "w") as f:
+        f.write("k,v\n1,a\n,b\nx,c\n2,\n")
+    report = bike_loads.load_and_check_job(
+        spark, {"t": bike_loads.DelimitedSource(spec, src)}, "check_db", os.path.join(scratch_dir, "db")
+    ).collect()
+    assert [(r.table_name, r.loaded_rows, r.has_rows) for r in report] == [("t", 2, True)]
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "db", "t_rejects")).collect()
+    assert sorted((r.column_name, r.reason) for r in rejects) == [("k", "bad_type"), ("k", "not_null")]
+    empty = os.path.join(scratch_dir, "empty.csv")
+    with open(empty, "w") as f:
+        f.write("k,v\n,b\n")
+    with pytest.raises(DataQualityError):
+        bike_loads.load_and_check_job(
+            spark, {"t2": bike_loads.DelimitedSource(spec, empty)}, "check_db", os.path.join(scratch_dir, "db")
+        )
