@@ -21,3 +21,10 @@ __all__ = [
     "scan_json_tree",
     "scan_parquet",
 ]
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a source query returns, as shipped in ``sources/sql``."""
+    return resources.files("martkit.sources").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
