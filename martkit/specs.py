@@ -13,7 +13,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType
+
+from martkit.types import data_type
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class TableSpec:
     @property
     def schema(self) -> StructType:
         return StructType(
-            [StructField(c.name, _parse_datatype_string(c.type), c.nullable) for c in self.columns]
+            [StructField(c.name, data_type(c.type), c.nullable) for c in self.columns]
         )
 
     @property
