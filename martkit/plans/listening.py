@@ -116,17 +116,23 @@ def match_exact(plays: DataFrame, lookup: DataFrame, how: str = "left") -> DataF
     return plays.join(lookup, cond, how).drop("title", "artist_name", "duration")
 
 
-def play_counts_per_artist(log: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Distinct plays counted per matched ``artist_id`` (NULL for unmatched when ``how='left'``).
+def play_counts_per_song(log: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Distinct plays counted per song key, with the matched ``song_id``/``artist_id``.
 
-    Plays are first counted per song key, so the catalog join handles distinct song keys.
+    Plays are counted before the catalog join, so the join handles one row per distinct
+    song key however many times a popular song was played.
     """
     per_song = (
         distinct_events(song_plays(log), ["song", "artist", "length"])
         .groupBy("song", "artist", "length")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    matched = match_exact(per_song, song_lookup(catalog), how)
+    return match_exact(per_song, song_lookup(catalog), how)
+
+
+def play_counts_per_artist(log: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Distinct plays counted per matched ``artist_id`` (NULL for unmatched when ``how='left'``)."""
+    matched = play_counts_per_song(log, catalog, how)
     return matched.groupBy("artist_id").agg(F.sum("plays").alias("listen_count"))
 
 
@@ -364,12 +370,14 @@ def build_gap_free_play_ids(log: DataFrame) -> DataFrame:
 def build_top_artists(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played artist names, counting matched plays through the artists
     table (one name per artist id, its smallest). Ties go to the smaller name."""
-    per_artist = play_counts_per_artist(log, catalog, how="inner")
+    per_song = play_counts_per_song(log, catalog, how="inner")
     artists = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    # Song-key counts go straight to the artist names: one shuffle fewer than counting
+    # per artist id first, and the counted rows are already one per song key.
     per_name = (
-        per_artist.join(artists, "artist_id")
+        per_song.join(artists, "artist_id")
         .groupBy("artist_name")
-        .agg(F.sum("listen_count").cast("bigint").alias("listen_count"))
+        .agg(F.sum("plays").cast("bigint").alias("listen_count"))
     )
     top = per_name.orderBy(F.desc("listen_count"), F.asc("artist_name")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("listen_count"), F.asc("artist_name")))
