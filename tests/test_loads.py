@@ -69,3 +69,41 @@ def test_append_aligns_by_position(spark, scratch_dir):
     loads.load_append(spark.createDataFrame([(2, "b")], "x int, y string"), path)
     got = sorted(map(tuple, spark.read.parquet(path).collect()))
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_catalog_tables_and_clustered_storage(spark, scratch_dir):
+    from martkit.types import schema
+
+    loads.reset_tables(spark, "maint_db", {"t": schema("k int, v string")}, location=os.path.join(scratch_dir, "db"))
+    assert spark.table("maint_db.t").count() == 0
+    loads.reset_tables(spark, "maint_db", {"t": schema("k int, v string")}, location=os.path.join(scratch_dir, "db"))
+    rebuilt = loads.replace_table_as(spark, "maint_db.summary", spark.createDataFrame([(1, 2)], "a int, b int"))
+    assert rebuilt.count() == 1
+    df = spark.createDataFrame([(s, i, f"x{i}") for s in range(5) for i in range(3)], "s int, i int, v string")
+    stored = loads.write_clustered(df, "maint_db.clustered", 4, ["s"], ["s", "i"], os.path.join(scratch_dir, "clustered"))
+    assert stored.count() == 15
+    detail = spark.sql("DESCRIBE TABLE EXTENDED maint_db.clustered").collect()
+    assert any(r.col_name == "Num Buckets" and r.data_type == "4" for r in detail)
+    # an aggregate on the bucket key needs no shuffle
+    plan = stored.groupBy("s").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_quoted_csv_writer(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv")
+    loads.write_csv_quoted(spark.createDataFrame([(" a ", 1)], "s string, n int"), path)
+    text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in sorted(os.listdir(path)) if p.endswith(".csv"))
+    lines = text.splitlines()
+    assert set(lines) == {'"s","n"', '" a ","1"'} and lines.count('" a ","1"') == 1
+
+
+def test_conform_reports_types_nulls_and_lengths(spark):
+    from martkit.specs import ColumnSpec, TableSpec, conform
+
+    spec = TableSpec("t", [ColumnSpec("k", "int", nullable=False), ColumnSpec("name", "string", max_length=3)])
+    raw = spark.createDataFrame([("1", "abc"), (None, "a"), ("2", "abcd"), ("z", "a")], "k string, name string")
+    good, rejected = conform(raw, spec)
+    assert [tuple(r) for r in good.collect()] == [(1, "abc")]
+    assert sorted((r.column_name, r.reason) for r in rejected.collect()) == [
+        ("k", "bad_type"), ("k", "not_null"), ("name", "too_long")
+    ]
