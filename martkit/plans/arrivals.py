@@ -460,3 +460,7 @@ def popular_visa_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_airline_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, dims = _fact(spark, data_dir)
     return build_top_airline_per_country(fact, dims["countries"])
+
+
+def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_clean_demographics(_src(spark, data_dir, "city_demographics"))

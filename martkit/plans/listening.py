@@ -25,6 +25,7 @@ from martkit.functions.time import (
     time_of_day,
     weekday_monday_zero,
     weekday_sunday_one,
+    weekday_sunday_zero,
 )
 from martkit.operators.relational import pick_per_key
 from martkit.sources.files import read_table
@@ -173,6 +174,31 @@ def build_dim_artists(catalog: DataFrame) -> DataFrame:
     return pick_per_key(src, ["artist_id"], [], ["name", "location", "latitude", "longitude"], latest=False)
 
 
+def build_dim_songs_rows(catalog: DataFrame, year_zero_as_null: bool = True) -> DataFrame:
+    """Songs as distinct catalog rows (an id with two versions keeps both)."""
+    year = sentinel_to_null("year", 0) if year_zero_as_null else F.col("year")
+    return catalog.select("song_id", "title", "artist_id", year.alias("year"), "duration").distinct()
+
+
+def build_dim_artists_rows(catalog: DataFrame) -> DataFrame:
+    """Artists as distinct catalog rows: an id with several names or places repeats."""
+    return catalog.select(
+        "artist_id",
+        F.col("artist_name").alias("name"),
+        F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"),
+        F.col("artist_longitude").alias("longitude"),
+    ).distinct()
+
+
+def build_dim_users_latest_with_ties(log: DataFrame) -> DataFrame:
+    """Every distinct user version at the user's latest play time, ties included."""
+    from martkit.operators.relational import latest_rows_with_ties
+
+    rows = latest_rows_with_ties(user_plays(log), ["user_id"], "ts")
+    return rows.select("user_id", *USER_COLUMNS).distinct()
+
+
 def build_dim_users_latest(log: DataFrame) -> DataFrame:
     """Users as of their latest play (greatest ts, then session, then item)."""
     picked = pick_per_key(
@@ -194,14 +220,24 @@ def build_dim_users_versions(log: DataFrame) -> DataFrame:
     return user_plays(log).select("user_id", *USER_COLUMNS).distinct()
 
 
-def build_dim_time(log: DataFrame) -> DataFrame:
-    """One row per distinct second in which a play started, with calendar parts."""
+WEEKDAYS = {
+    "sunday_one": weekday_sunday_one,
+    "sunday_zero": weekday_sunday_zero,
+    "monday_zero": weekday_monday_zero,
+}
+
+
+def build_dim_time(log: DataFrame, weekday: str = "sunday_one") -> DataFrame:
+    """One row per distinct second in which a play started, with calendar parts.
+
+    ``weekday`` picks the numbering: Sunday = 1 (default), Sunday = 0 or Monday = 0.
+    """
     seconds = song_plays(log).select(epoch_to_seconds("ts").alias("start_time")).distinct()
     parts = calendar_parts("start_time")
     return seconds.select(
         "start_time",
         *[parts[p].alias(p) for p in ("hour", "day", "week", "month", "year")],
-        weekday_sunday_one("start_time").alias("weekday"),
+        WEEKDAYS[weekday]("start_time").alias("weekday"),
     )
 
 

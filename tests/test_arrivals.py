@@ -21,6 +21,7 @@ ORACLE_QUERIES = [
     "clean_states",
     "clean_airlines",
     "state_demographics",
+    "clean_demographics",
     "fact_arrivals",
     "arrival_orphan_keys",
     "decode_arrival_codes",

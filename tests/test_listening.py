@@ -101,3 +101,11 @@ def test_approx_daily_listeners_within_bounds(spark, data_root):
     assert len(merged) == len(approx) == len(exact)
     for est, ex in zip(merged["listeners"], merged["exact"]):
         assert abs(est - ex) <= max(0.05 * ex, 2 if ex < 40 else 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_per_key_matches_sql(spark, data_root, folder):
+    from martkit.plans import profiles
+
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(profiles.latest_per_key(spark, data_dir), data_dir, reference_sql("latest_per_key"))

@@ -40,3 +40,23 @@ def test_checks_job_fails_on_zero_duration(spark, data_root, scratch_dir, monkey
     monkeypatch.setattr(listening_jobs, "read_inputs", lambda s, d: (log, zeroed))
     with pytest.raises(DataQualityError):
         listening_jobs.listening_checks_job(spark, data_dir)
+
+
+@pytest.mark.parametrize("profile", ["row", "warehouse", "lake", "scheduled"])
+def test_profiles_build_and_store(spark, data_root, profile, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    fact = listening_jobs.listening_star_job(spark, data_dir, scratch_dir, database=f"star_{profile}", profile=profile)
+    assert fact.count() > 0
+    assert "songplay_id" in fact.columns
+
+
+def test_latest_with_ties_keeps_every_version_at_the_latest_time(spark):
+    from martkit.plans import listening
+
+    # Made-up plays: user 1 has two versions at the same latest instant.
+    rows = [("1", "NextSong", 5, 1, 0, "Ann", "free"), ("1", "NextSong", 5, 1, 1, "Ann", "paid"),
+            ("1", "NextSong", 3, 1, 2, "Ann", "free"), ("2", "NextSong", 4, 2, 0, "Bo", "free"), ("", "NextSong", 9, 3, 0, None, "free")]
+    log = spark.createDataFrame(rows, "userId string, page string, ts long, sessionId long, itemInSession int, firstName string, level string")
+    log = log.withColumn("lastName", F.lit("L")).withColumn("gender", F.lit("F"))
+    got = sorted((r.user_id, r.level) for r in listening.build_dim_users_latest_with_ties(log).collect())
+    assert got == [(1, "free"), (1, "paid"), (2, "free")]
