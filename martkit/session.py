@@ -19,9 +19,21 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
+    """Shuffle partitions so that one partition of the largest shuffle holds about
+    ``target_bytes`` (e.g. 100 TB of input gives about 400,000 partitions of 256 MB).
+    Adaptive execution coalesces partitions that turn out smaller."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "martkit",
