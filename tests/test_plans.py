@@ -14,7 +14,6 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from martkit.functions.keys import gap_free_number
 from martkit.plans import arrivals, bikes, checks, churn, listening, sessions
