@@ -587,3 +587,42 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_approx_daily_listeners(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Engagement reports
+
+
+def build_daily_activity(log: DataFrame) -> DataFrame:
+    """Per UTC day of play: distinct plays, identified listeners, paid plays and seconds
+    listened."""
+    plays = distinct_events(song_plays(log), ["userId", "level", "length"])
+    return plays.groupBy(F.to_date(epoch_to_seconds("ts")).alias("play_date")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("listeners"),
+        F.count_if(F.col("level") == F.lit("paid")).alias("paid_plays"),
+        F.coalesce(F.sum("length"), F.lit(0.0)).alias("listen_seconds"),
+    )
+
+
+def build_session_summary(log: DataFrame) -> DataFrame:
+    """Per session over distinct events of all pages: the identified user (if any), first
+    and last event time, events, plays and seconds listened."""
+    events = distinct_events(log, ["userId", "page", "length"])
+    is_play = F.col("page") == F.lit(PLAY_PAGE)
+    return events.groupBy(F.col("sessionId").alias("session_id")).agg(
+        F.max(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("user_id"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_play).alias("plays"),
+        F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
+    )
+
+
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_daily_activity(read_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_session_summary(read_log(spark, data_dir))

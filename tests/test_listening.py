@@ -28,6 +28,8 @@ ORACLE_QUERIES = [
     "last_activity_per_user",
     "level_changes",
     "late_event_report",
+    "daily_activity",
+    "session_summary",
 ]
 
 
