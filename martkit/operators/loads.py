@@ -198,8 +198,14 @@ def write_clustered(
     df: DataFrame, table: str, buckets: int, key: Sequence[str], order: Sequence[str], path: str | None = None
 ) -> DataFrame:
     """Store rows bucketed by ``key`` and sorted by ``order`` within each bucket, so later
-    joins and aggregations on ``key`` need no shuffle."""
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).sortBy(*order)
+    joins and aggregations on ``key`` need no shuffle.
+
+    Rows are first hash-partitioned on ``key`` into ``buckets`` partitions (the same hash
+    the buckets use), so each task writes one file of one bucket rather than a file for
+    every bucket it happens to hold.
+    """
+    rows = df.repartition(buckets, *key)
+    writer = rows.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).sortBy(*order)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
