@@ -120,6 +120,28 @@ def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
     return values.join(keys, values["key_value"] == keys["_pk"], "left_anti")
 
 
+def orphan_keys_by_relationship(
+    fact: DataFrame, links: Sequence[tuple[str, DataFrame, str, str]]
+) -> DataFrame:
+    """Orphan foreign-key values of several relationships in one pass over the fact.
+
+    ``links`` holds ``(relationship, dimension, fact_column, dimension_column)``. Each fact
+    row contributes one ``(relationship, value)`` pair per relationship; distinct pairs are
+    combined map-side, then one anti join against the tagged dimension keys leaves the
+    orphans. Values are compared as text; NULL counts as one orphan value.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("relationship"), F.col(fk).cast("string").alias("key_value")) for name, _, fk, _ in links]
+    )
+    values = fact.select(F.explode(pairs).alias("p")).select("p.*").distinct()
+    keys = None
+    for name, dim, _, pk in links:
+        tagged = dim.select(F.lit(name).alias("relationship"), F.col(pk).cast("string").alias("key_value"))
+        keys = tagged if keys is None else keys.unionByName(tagged)
+    keys = keys.where(F.col("key_value").isNotNull()).distinct()
+    return values.join(keys, ["relationship", "key_value"], "left_anti")
+
+
 def count_by_group(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
     """Rows per group; the NULL group is counted like any other."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

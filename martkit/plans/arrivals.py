@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.text import region_substring, rounded_ratio
 from martkit.functions.time import day_offset_to_date, split_date_parts
-from martkit.operators.relational import orphan_keys, semi_join_chain
+from martkit.operators.relational import orphan_keys_by_relationship, semi_join_chain
 from martkit.sources.files import read_table
 
 # The five race groups of the demographics file, as spelled in the file, with the column
@@ -271,17 +271,8 @@ def build_fact_arrivals(clean: DataFrame, dims: Mapping[str, DataFrame]) -> Data
 
 def build_arrival_orphan_keys(clean: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct foreign-key values of cleaned arrivals with no dimension row, per
-    relationship; NULL counts as one value."""
-    parts = [
-        orphan_keys(clean, fk, dim, pk).select(
-            F.lit(name).alias("relationship"), F.col("key_value").cast("string").alias("key_value")
-        )
-        for name, dim, fk, pk in fact_links(dims)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    relationship; NULL counts as one value. The arrivals are scanned once."""
+    return orphan_keys_by_relationship(clean, fact_links(dims))
 
 
 def code_labels(codes: DataFrame) -> DataFrame:

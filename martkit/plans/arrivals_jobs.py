@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.operators import loads
 from martkit.operators.quality import DataQualityError, union_all
-from martkit.operators.relational import orphan_keys
+from martkit.operators.relational import orphan_keys_by_relationship
 from martkit.plans import arrivals
 from martkit.session import warehouse_path
 from martkit.sources.files import SourceSpec, load_sources, table_path
@@ -103,13 +103,18 @@ def validate_model(spark: SparkSession, fact: DataFrame, dims: Mapping[str, Data
                 (F.col("n") == F.col(distinct)).alias("passed"),
             )
         )
-    for name, dim, fk, pk in arrivals.fact_links(dims):
-        parts.append(
-            orphan_keys(fact, fk, dim, pk).agg(F.count(F.lit(1)).alias("observed")).select(
-                F.lit("references").alias("check_name"), F.lit(name).alias("target"), "observed",
-                F.lit(0).cast("bigint").alias("expected"), (F.col("observed") == 0).alias("passed"),
-            )
+    links = arrivals.fact_links(dims)
+    orphans = orphan_keys_by_relationship(fact, links).groupBy("relationship").agg(F.count(F.lit(1)).alias("n"))
+    relationships = fact.sparkSession.createDataFrame([(name,) for name, *_ in links], "relationship string")
+    parts.append(
+        relationships.join(orphans, "relationship", "left").select(
+            F.lit("references").alias("check_name"),
+            F.col("relationship").alias("target"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("observed"),
+            F.lit(0).cast("bigint").alias("expected"),
+            (F.coalesce(F.col("n"), F.lit(0)) == 0).alias("passed"),
         )
+    )
     report = union_all(parts)
     # The report has one row per check (twenty rows), so a window over all of it is cheap.
     everyone = Window.partitionBy(F.lit(1))

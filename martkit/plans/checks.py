@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from martkit.operators import quality
+from martkit.operators.relational import orphan_keys_by_relationship
 from martkit.plans import listening
 from martkit.sources.files import read_table
 
@@ -75,13 +78,21 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trip station ids without a station row, for departures and arrivals,
+    found in one pass over the trips."""
     trips = read_table(spark, data_dir, "bike_trips")
     stations = read_table(spark, data_dir, "bike_stations")
-    reports = [
-        quality.check_references(trips, fk, stations, "id", "bike_trips")
-        for fk in ("from_station_id", "to_station_id")
-    ]
-    return quality.union_all(reports).select("column_name", "observed", "expected", "passed")
+    columns = ["from_station_id", "to_station_id"]
+    links = [(c, stations, c, "id") for c in columns]
+    orphans = orphan_keys_by_relationship(trips, links).groupBy("relationship").agg(F.count(F.lit(1)).alias("n"))
+    listed = spark.createDataFrame([(c,) for c in columns], "relationship string")
+    observed = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return listed.join(orphans, "relationship", "left").select(
+        F.col("relationship").alias("column_name"),
+        observed.alias("observed"),
+        F.lit(0).cast("bigint").alias("expected"),
+        (observed == 0).alias("passed"),
+    )
 
 
 def check_sql_equals(
