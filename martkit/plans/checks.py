@@ -7,7 +7,6 @@ column, so a scheduler can store the report and alert on ``passed``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from martkit.operators import quality
