@@ -31,9 +31,9 @@ def epoch_to_date(ms: Column | str) -> Column:
     return F.to_date(epoch_to_seconds(ms))
 
 
-def hour_start(ts: Column | str) -> Column:
-    """Start of the hour holding ``ts``."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+def epoch_to_hour(ms: Column | str) -> Column:
+    """Start of the UTC hour holding epoch milliseconds, as a timestamp without zone."""
+    return F.timestamp_add("HOUR", F.floor(_col(ms) / F.lit(3_600_000)), F.expr(EPOCH_NTZ))
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:

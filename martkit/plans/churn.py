@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.time import epoch_to_date
 from martkit.plans import listening
 
 # Pages counted as features, and the pages that mark a cancellation (the label).
@@ -48,7 +49,7 @@ def _slug(page: str) -> str:
 def user_features(log: DataFrame) -> DataFrame:
     """One row per identified user with activity features and the churn label."""
     events = log.where(F.col("userId") != F.lit(""))
-    day = F.to_date(F.timestamp_seconds(F.floor(F.col("ts") / 1000)))
+    day = epoch_to_date("ts")
     per_user = events.groupBy(F.col("userId").alias("user_id")).agg(
         *[F.count_if(F.col("page") == F.lit(p)).cast("double").alias(_slug(p)) for p in FEATURE_PAGES],
         F.count(F.lit(1)).cast("double").alias("events"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martkit.functions.time import epoch_to_seconds, hour_start
+from martkit.functions.time import epoch_to_hour, epoch_to_seconds
 from martkit.operators import loads, quality
 from martkit.operators.relational import pick_per_key
 from martkit.plans import listening
@@ -174,7 +174,7 @@ def merge_hourly(rows: DataFrame) -> DataFrame:
 
 def hourly_counts(plays: DataFrame) -> DataFrame:
     """Plays and distinct identified listeners per event hour."""
-    return plays.groupBy(hour_start(epoch_to_seconds("ts")).alias("hour_start")).agg(
+    return plays.groupBy(epoch_to_hour("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("listeners"),
     )

@@ -102,3 +102,19 @@ def test_gap_free_number_equals_brute_force(spark, values, parts):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [n for n, _, _ in got] == list(range(len(values)))
     assert [(a, b) for _, a, b in got] == sorted(values)
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_time", "dim_time_per_play", "late_event_report", "daily_activity", "fact_plays_hashed", "gap_free_play_ids"]
+)
+def test_time_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    from martkit.plans import reference_sql
+    from tests.oracle import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(getattr(listening, name)(spark, data_dir), data_dir, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
