@@ -173,3 +173,16 @@ def count_distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) ->
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a distributed top-k, not a full sort)."""
     return df.orderBy(*order).limit(k)
+
+
+def sort_rows(df: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
+    """Sort a whole result (a distributed range sort), or, with ``within``, only the rows
+    of each key, after hash-partitioning on that key (no global order is paid for)."""
+    if within:
+        return df.repartition(*within).sortWithinPartitions(*within, *order)
+    return df.orderBy(*order)
+
+
+def preview_rows(df: DataFrame, n: int = 5, order: Sequence[Column] = ()) -> DataFrame:
+    """A few rows of a table; ordered by ``order`` when given, so the preview repeats."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -50,20 +50,20 @@ def build_city_station_counts(stations: DataFrame) -> DataFrame:
 def build_station_traffic(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per station, one row per spelling of its departure name.
 
-    Departures are counted and their names collected per station before the join, so the
-    join sees one row per station on each side.
+    Departures and arrivals are counted per station before the joins, and the spellings
+    are distinct (station, name) pairs, so the joins see one row per station or pair.
     """
     departures = trips.groupBy(F.col("from_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("num_departures"),
-        F.collect_set("from_station_name").alias("names"),
+        F.count(F.lit(1)).alias("num_departures")
     )
     arrivals = trips.groupBy(F.col("to_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("num_arrivals")
     )
+    names = trips.select(
+        F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name")
+    ).distinct().where(F.col("station_name").isNotNull())
     both = departures.join(arrivals, "station_id")
-    return both.select(
-        "station_id", F.explode("names").alias("station_name"), "num_departures", "num_arrivals"
-    )
+    return names.join(both, "station_id").select("station_id", "station_name", "num_departures", "num_arrivals")
 
 
 def build_trip_duration_facts(trips: DataFrame) -> DataFrame:

@@ -35,6 +35,19 @@ def test_pivot_summary_distinct_and_top_k(spark):
     assert {r.c: r.cnt for r in rel.count_by_group(df, ["c"]).collect()} == {"A": 2, "B": 1, None: 1}
 
 
+def test_sort_and_preview(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "z"), (1, "a"), (2, "a")], "k int, v string")
+    assert [tuple(r) for r in rel.sort_rows(df, [F.col("k"), F.desc("v")]).collect()] == [
+        (1, "z"), (1, "a"), (2, "b"), (2, "a")
+    ]
+    grouped = rel.sort_rows(df, [F.col("v")], within=["k"]).collect()
+    by_key = {}
+    for r in grouped:
+        by_key.setdefault(r.k, []).append(r.v)
+    assert by_key == {1: ["a", "z"], 2: ["a", "b"]}
+    assert [tuple(r) for r in rel.preview_rows(df, 2, [F.col("k"), F.col("v")]).collect()] == [(1, "a"), (1, "z")]
+
+
 def test_time_and_text_functions(spark):
     ms = 1_546_214_400_123  # 2018-12-31 00:00:00.123 UTC, a Monday in ISO week 1 of 2019
     df = spark.createDataFrame([(ms, "  Tom  Ray ", 5)], "ms long, name string, s long")
