@@ -137,7 +137,8 @@ def play_counts_per_artist(log: DataFrame, catalog: DataFrame, how: str = "left"
     return matched.groupBy("artist_id").agg(F.sum("plays").alias("listen_count"))
 
 
-def fact_columns(plays: DataFrame, start_time: Column) -> list[Column]:
+def fact_columns(start_time: Column) -> list[Column]:
+    """The play fact's columns after ``start_time``, from a matched log row."""
     return [
         start_time.alias("start_time"),
         user_id().alias("user_id"),
@@ -296,7 +297,7 @@ def build_fact_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     start = epoch_to_seconds("ts")
     return matched.select(
         row_key("sessionId", "itemInSession", "ts").alias("songplay_id"),
-        *fact_columns(matched, start),
+        *fact_columns(start),
     ).withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 
 
@@ -306,7 +307,7 @@ def build_fact_plays_exact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     versions = catalog.select("song_id", "title", "artist_id", "artist_name", "duration").distinct()
     matched = match_exact(song_plays(log), versions)
     start = epoch_to_seconds("ts")
-    out = matched.select(*fact_columns(matched, start)).withColumns(
+    out = matched.select(*fact_columns(start)).withColumns(
         {"year": F.year("start_time"), "month": F.month("start_time")}
     )
     out = unique_key(out, "songplay_id")
@@ -320,7 +321,7 @@ def build_fact_plays_by_name(log: DataFrame, catalog: DataFrame) -> DataFrame:
     cond = (plays["song"] == versions["title"]) & (plays["artist"] == versions["artist_name"])
     matched = plays.join(versions, cond, "left")
     start = epoch_to_seconds("ts")
-    rows = matched.select(*fact_columns(matched, start), "ts", "itemInSession")
+    rows = matched.select(*fact_columns(start), "ts", "itemInSession")
     numbered = gap_free_number(
         rows,
         [
@@ -351,7 +352,7 @@ def build_fact_plays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     matched = plays.join(versions, cond, "left")
     start = epoch_to_seconds("ts")
-    rows = matched.select(*fact_columns(matched, start))
+    rows = matched.select(*fact_columns(start))
     return rows.select(hash_key("session_id", "start_time").alias("songplay_id"), *rows.columns)
 
 
@@ -369,7 +370,7 @@ def build_fact_plays_normalized(log: DataFrame, catalog: DataFrame) -> DataFrame
     )
     matched = plays.join(lookup, cond, "left")
     start = epoch_to_millis("ts")
-    rows = matched.select(*fact_columns(matched, start), "ts", "itemInSession", "log_file")
+    rows = matched.select(*fact_columns(start), "ts", "itemInSession", "log_file")
     numbered = gap_free_number(
         rows,
         [
