@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martkit.operators import loads
 from martkit.operators.quality import DataQualityError
 from martkit.session import warehouse_path
-from martkit.sources.files import month_starts, read_table
+from martkit.sources.files import month_starts, read_table, scan_delimited_skipping
 from martkit.specs import ColumnSpec, TableSpec, conform
 
 TRIPS = TableSpec(
@@ -65,7 +65,7 @@ class DelimitedSource:
     spec: TableSpec
     path: str
     sep: str = ","
-    header: bool = True
+    header_lines: int = 1
 
 
 def text_schema(spec: TableSpec) -> StructType:
@@ -86,20 +86,25 @@ def load_and_check_job(
 ) -> DataFrame:
     """Create, empty and load each table from its delimited files, then check for rows.
 
+    Each source skips its ``header_lines`` first lines per file.
+
     Returns ``(table_name, loaded_rows, has_rows)``; raises ``DataQualityError`` when a
     table is empty after its load. Rejected rows go to ``<root>/<table>_rejects``.
     """
     rows = []
     for table, source in sources.items():
         name = create_table(spark, database, source.spec, f"{root.rstrip('/')}/{table}")
-        raw = (
-            spark.read.schema(text_schema(source.spec))
-            .option("header", str(source.header).lower())
-            .option("sep", source.sep)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(source.path)
-        )
+        if source.header_lines <= 1:
+            raw = (
+                spark.read.schema(text_schema(source.spec))
+                .option("header", str(source.header_lines == 1).lower())
+                .option("sep", source.sep)
+                .option("escape", '"')
+                .option("mode", "PERMISSIVE")
+                .csv(source.path)
+            )
+        else:
+            raw = scan_delimited_skipping(spark, source.path, text_schema(source.spec), source.header_lines, source.sep)
         good, rejected = conform(raw, source.spec)
         good.write.insertInto(name, overwrite=True)
         loads.write_parquet(rejected, f"{root.rstrip('/')}/{table}_rejects")

@@ -12,7 +12,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -157,3 +158,30 @@ def load_sources(spark: SparkSession, specs: Iterable[SourceSpec]) -> dict[str,
             reader = reader.schema(spec.schema)
         loaded[spec.name] = reader.load(spec.path)
     return loaded
+
+
+def scan_delimited_skipping(
+    spark: SparkSession, path: str | list[str], schema: StructType, skip_lines: int, sep: str = ","
+) -> DataFrame:
+    """Read delimited text under a declared schema, skipping the first ``skip_lines`` lines
+    of every file (Spark's ``header`` option skips exactly one).
+
+    Header lines can only be in the block that starts a file. Only rows of such blocks are
+    numbered, per file, by a window whose partitions are single file blocks; rows of
+    later blocks pass straight through. Lines are parsed with ``from_csv``, so a quoted
+    field must not span lines. Empty lines are ignored.
+    """
+    base = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+    first_blocks = base.where(F.col("_block") == 0).withColumn("_row", F.monotonically_increasing_id())
+    per_file = Window.partitionBy("_file")
+    numbered = first_blocks.withColumn("_offset", F.col("_row") - F.min("_row").over(per_file))
+    kept_first = numbered.where(F.col("_offset") >= F.lit(skip_lines)).select("value")
+    later = base.where(F.col("_block") != 0).select("value")
+    lines = kept_first.unionByName(later).where(F.col("value") != F.lit(""))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = lines.select(F.from_csv(F.col("value"), ddl, {"sep": sep, "mode": "PERMISSIVE"}).alias("r"))
+    return parsed.select("r.*")

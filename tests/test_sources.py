@@ -83,3 +83,14 @@ def test_staging_queries_cover_every_line(spark, data_root):
     paths = json_stage.stage_events_by_paths(spark, data_dir)
     assert auto.count() == paths.count() == lines
     assert "first_name" in paths.columns and "firstName" in auto.columns
+
+
+def test_skipping_several_header_lines_per_file(spark, scratch_dir):
+    # Made-up delimited files with a three-line preamble each.
+    for n in (1, 2):
+        with open(os.path.join(scratch_dir, f"part{n}.csv"), "w") as f:
+            f.write("title line\nk|v\nunits\n")
+            f.write("".join(f"{n}{i}|x{i}\n" for i in range(5)))
+    df = files.scan_delimited_skipping(spark, scratch_dir, schema("k int, v string"), skip_lines=3, sep="|")
+    got = sorted((r.k, r.v) for r in df.collect())
+    assert got == sorted((int(f"{n}{i}"), f"x{i}") for n in (1, 2) for i in range(5))
