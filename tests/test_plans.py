@@ -118,3 +118,27 @@ def test_time_results_do_not_depend_on_the_session_zone(spark, data_root, name):
         assert_same_rows(getattr(listening, name)(spark, data_dir), data_dir, reference_sql(name))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+rows_strategy = st.lists(st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", "c"]), st.integers(0, 5)), max_size=15)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=rows_strategy, batch=rows_strategy)
+def test_keyed_loads_are_idempotent(spark, target, batch):
+    from martkit.operators import loads
+
+    schema = "k int, v string, o int"
+    t = spark.createDataFrame(target, schema).dropDuplicates(["k"])
+    b = spark.createDataFrame(batch, schema)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    once = loads.upsert_rows(t, b, ["k"])
+    assert rows(loads.upsert_rows(once, b, ["k"])) == rows(once)
+    once = loads.insert_new_rows(t, b, ["k"], ["o"])
+    assert rows(loads.insert_new_rows(once, b, ["k"], ["o"])) == rows(once)
+    once = loads.last_wins_rows(t, b, ["k"], ["o"])
+    assert rows(loads.last_wins_rows(once, b, ["k"], ["o"])) == rows(once)
+    assert once.select("k").distinct().count() == once.count()
