@@ -66,3 +66,13 @@ def test_churn_query_scores_every_user(spark, data_root):
     users = log.where("userId <> ''").select("userId").distinct().count()
     assert scored.count() == users
     assert scored.where("churn_probability < 0 OR churn_probability > 1").count() == 0
+
+
+def test_command_line_runner(spark, data_root, scratch_dir, capsys):
+    from martkit import jobs
+
+    assert jobs.main(["list"]) == 0
+    assert "top_artists" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "busiest")
+    assert jobs.main(["run", "busiest_bike", os.path.join(data_root, "sf0.001"), "--write", out]) == 0
+    assert spark.read.parquet(out).count() == 1
