@@ -418,7 +418,10 @@ def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     sources = load_inputs(spark, data_dir)
     dims = build_dimensions(sources)
-    return build_fact_arrivals(build_clean_arrivals(sources["border_arrivals"]), dims), dims
+    # The fact only tests membership of a state code in the demographics, so the semi
+    # join reads the codes instead of the pivoted and summed state table.
+    keys = {**dims, "state_demographics": sources["city_demographics"].select("state_code")}
+    return build_fact_arrivals(build_clean_arrivals(sources["border_arrivals"]), keys), dims
 
 
 def fact_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
