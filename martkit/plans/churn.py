@@ -101,3 +101,15 @@ def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     churn_probability)``."""
     features = user_features(listening.read_log(spark, data_dir))
     return score_users(fit_churn_model(features), features)
+
+
+def evaluate_churn_model(features: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> dict[str, float]:
+    """Fit on a random share of the users and report accuracy and area under the ROC
+    curve on the held-out rest."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    train, test = features.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    scored = fit_churn_model(train).transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(scored)
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("churned")).cast("double"))).first()[0]
+    return {"auc": float(auc), "accuracy": float(accuracy or 0.0), "test_users": float(test.count())}

@@ -57,6 +57,8 @@ def test_churn_model_beats_majority_on_held_out_users(spark):
     accuracy = ((scored["churn_probability"] > 0.5).astype(int) == scored["churned"]).mean()
     majority = max(scored["churned"].mean(), 1 - scored["churned"].mean())
     assert accuracy > majority + 0.1
+    report = churn.evaluate_churn_model(df, seed=3)
+    assert report["auc"] > 0.8 and report["test_users"] > 0
 
 
 def test_churn_query_scores_every_user(spark, data_root):
