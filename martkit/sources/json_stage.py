@@ -72,11 +72,11 @@ EVENT_PATHS = [
 
 def stage_events_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every raw log line by key names (one row per distinct file line)."""
-    lines = read_table(spark, data_dir, "log_lines").dropDuplicates(["log_file", "line_no"])
+    lines = read_table(spark, data_dir, "log_lines").distinct()
     return stage_json_auto(lines, EVENT_FIELDS, keep=["log_file", "line_no"])
 
 
 def stage_events_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every raw log line through the path mapping into snake-case columns."""
-    lines = read_table(spark, data_dir, "log_lines").dropDuplicates(["log_file", "line_no"])
+    lines = read_table(spark, data_dir, "log_lines").distinct()
     return stage_json_paths(lines, EVENT_PATHS, keep=["log_file", "line_no"])
