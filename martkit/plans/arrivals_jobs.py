@@ -72,7 +72,7 @@ def validate_model(spark: SparkSession, fact: DataFrame, dims: Mapping[str, Data
     """One report over the stored model: rows in every table, fact types, uniqueness and
     orphan counts per relationship; ``valid`` is whether every row passed."""
     parts = []
-    for name, df in [(FACT_TABLE, fact), *dims.items()]:
+    for name, df in [("fact", fact), *dims.items()]:
         parts.append(
             df.agg(F.count(F.lit(1)).alias("observed")).select(
                 F.lit("has_rows").alias("check_name"), F.lit(name).alias("target"), "observed",

@@ -127,5 +127,5 @@ def test_empty_fact_fails_validation(spark, data_root):
     dims = arrivals.build_dimensions(sources)
     fact = arrivals.build_fact_arrivals(arrivals.build_clean_arrivals(sources["border_arrivals"]), dims).limit(0)
     report = {(r.check_name, r.target): r for r in arrivals_jobs.validate_model(spark, fact, dims).collect()}
-    assert report[("has_rows", "fact_arrivals")].passed is False
+    assert report[("has_rows", "fact")].passed is False
     assert all(r.valid is False for r in report.values())
