@@ -2,7 +2,7 @@
 
     python -m martkit list
     python -m martkit run top_artists /data/inputs --show 10
-    spark-submit -m martkit run listening_star_job /data/inputs --write /data/out/fact
+    spark-submit --py-files martkit.zip martkit/__main__.py run listening_star_job /data/inputs --write /out/fact
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame; ``--write`` stores that
 DataFrame as Parquet, otherwise its first rows are shown.
