@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -58,24 +58,53 @@ def run_available(
     return query
 
 
-def _stored_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> DataFrame | None:
-    if not values or not loads.table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(column).isin(list(values)))
+def _any_of(conditions: list[Column]) -> Column:
+    """OR of many conditions as a balanced tree, so the expression stays shallow."""
+    if not conditions:
+        return F.lit(False)
+    while len(conditions) > 1:
+        conditions = [
+            conditions[i] | conditions[i + 1] if i + 1 < len(conditions) else conditions[i]
+            for i in range(0, len(conditions), 2)
+        ]
+    return conditions[0]
+
+
+def _partition_filter(columns: Sequence[str], touched: Sequence[tuple]) -> Column:
+    """A filter on the touched partition values that the scan prunes partitions with:
+    one ``leading = v AND last IN (...)`` term per value of the leading columns."""
+    groups: dict[tuple, list] = {}
+    for values in touched:
+        groups.setdefault(tuple(values[:-1]), []).append(values[-1])
+    terms = []
+    for leading, lasts in groups.items():
+        term = F.col(columns[-1]).isin(lasts)
+        for c, v in zip(columns[:-1], leading):
+            term = (F.col(c) == F.lit(v)) & term
+        terms.append(term)
+    return _any_of(terms)
 
 
 def _merge_partitions(
-    spark: SparkSession, batch: DataFrame, path: str, partition: str, merge: Callable[[DataFrame], DataFrame]
-) -> list:
-    """Merge ``batch`` with the stored partitions it touches and overwrite just those."""
-    # The partition values of one batch: a handful of dates or buckets.
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+) -> list[tuple]:
+    """Merge ``batch`` with the stored partitions it touches and overwrite just those.
+
+    Returns the touched partition values (a handful of hours or buckets per batch).
+    """
+    touched = [tuple(r) for r in batch.select(*partitions).distinct().collect()]
     if not touched:
         return touched
-    stored = _stored_partitions(spark, path, partition, touched)
-    rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+    rows = batch
+    if loads.table_exists(spark, path):
+        stored = spark.read.parquet(path).where(_partition_filter(partitions, touched))
+        rows = stored.select(*batch.columns).unionByName(batch)
     merged = cut_lineage(merge(rows))
-    loads.load_interval(merged, path, [partition])
+    loads.load_interval(merged, path, list(partitions))
     return touched
 
 
@@ -83,16 +112,23 @@ def _merge_partitions(
 # Play fact
 
 
+# Stored plays are partitioned by event date. Late rows mostly belong to the previous day and
+# spread over its hours, so finer partitions would add files without saving rewrites.
+PLAY_PARTITIONS = ["play_date"]
+
+
+def _event_partitions() -> list[Column]:
+    return [F.to_date(epoch_to_seconds("ts")).alias("play_date")]
+
+
 def play_rows(batch: DataFrame) -> DataFrame:
     """Plays of a batch with their event key, comparison columns and event date."""
-    return listening.song_plays(batch).select(
-        *EVENT_KEY, *PLAY_SOURCE_COLUMNS, F.to_date(epoch_to_seconds("ts")).alias("play_date")
-    )
+    return listening.song_plays(batch).select(*EVENT_KEY, *PLAY_SOURCE_COLUMNS, *_event_partitions())
 
 
 def merge_plays(rows: DataFrame) -> DataFrame:
     """One row per event: the copy with the least comparison columns (as in batch)."""
-    return pick_per_key(rows, EVENT_KEY + ["play_date"], PLAY_SOURCE_COLUMNS, [], latest=False)
+    return pick_per_key(rows, EVENT_KEY + PLAY_PARTITIONS, PLAY_SOURCE_COLUMNS, [], latest=False)
 
 
 def fact_view(stored: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -115,7 +151,7 @@ def incremental_play_fact(
     """Bring the stored plays up to date with every new log file; return the play fact."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        _merge_partitions(spark, play_rows(batch), table_path, "play_date", merge_plays)
+        _merge_partitions(spark, play_rows(batch), table_path, PLAY_PARTITIONS, merge_plays)
 
     run_available(log_stream(spark, source_dir, schema, files_per_batch), apply, checkpoint)
     return fact_view(spark.read.parquet(table_path), catalog)
@@ -150,7 +186,7 @@ def incremental_user_dimension(
     table after every batch; return the users dimension."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        touched = _merge_partitions(spark, user_rows(batch, buckets), table_path, "bucket", merge_users)
+        touched = _merge_partitions(spark, user_rows(batch, buckets), table_path, ["bucket"], merge_users)
         if touched or loads.table_exists(spark, table_path):
             quality.check_table(spark, spark.read.parquet(table_path), "users", not_null=["user_id"])
 
@@ -163,13 +199,11 @@ def incremental_user_dimension(
 
 
 def hourly_rows(batch: DataFrame) -> DataFrame:
-    return listening.song_plays(batch).select(
-        *EVENT_KEY, "userId", F.to_date(epoch_to_seconds("ts")).alias("play_date")
-    )
+    return listening.song_plays(batch).select(*EVENT_KEY, "userId", *_event_partitions())
 
 
 def merge_hourly(rows: DataFrame) -> DataFrame:
-    return pick_per_key(rows, EVENT_KEY + ["play_date"], ["userId"], [], latest=False)
+    return pick_per_key(rows, EVENT_KEY + PLAY_PARTITIONS, ["userId"], [], latest=False)
 
 
 def hourly_counts(plays: DataFrame) -> DataFrame:
@@ -184,15 +218,28 @@ def hourly_play_counts_stream(
     spark: SparkSession, source_dir: str, plays_path: str, counts_path: str, checkpoint: str,
     schema: StructType, files_per_batch: int = 8,
 ) -> DataFrame:
-    """Maintain distinct plays and per-hour counts as log files arrive; counts of the dates
-    a batch touches are recomputed from the stored plays of those dates."""
+    """Maintain distinct plays and per-hour counts as log files arrive.
+
+    The dates a batch touches are recounted from the stored plays of those dates; the
+    counts of the recounted hours replace theirs in the counts table.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        touched = _merge_partitions(spark, hourly_rows(batch), plays_path, "play_date", merge_hourly)
-        if touched:
-            plays = spark.read.parquet(plays_path).where(F.col("play_date").isin(touched))
-            counts = hourly_counts(plays).withColumn("play_date", F.to_date("hour_start"))
-            loads.load_interval(counts, counts_path, ["play_date"])
+        touched = _merge_partitions(spark, hourly_rows(batch), plays_path, PLAY_PARTITIONS, merge_hourly)
+        if not touched:
+            return
+        plays = spark.read.parquet(plays_path).where(_partition_filter(PLAY_PARTITIONS, touched))
+        fresh = hourly_counts(plays).withColumn("play_date", F.to_date("hour_start"))
+        dates = sorted({values[0] for values in touched})
+        rows = fresh
+        if loads.table_exists(spark, counts_path):
+            kept = (
+                spark.read.parquet(counts_path)
+                .where(F.col("play_date").isin(dates))
+                .join(fresh.select("hour_start"), "hour_start", "left_anti")
+            )
+            rows = kept.select(*fresh.columns).unionByName(fresh)
+        loads.load_interval(cut_lineage(rows), counts_path, ["play_date"])
 
     run_available(log_stream(spark, source_dir, schema, files_per_batch), apply, checkpoint)
     return spark.read.parquet(counts_path).select("hour_start", "plays", "listeners")
