@@ -307,16 +307,20 @@ def build_decode_arrival_codes(raw: DataFrame, codes: DataFrame, fallback_state:
     ]:
         table = lookup(list_name, name)
         rows = rows.join(table, rows[key] == table[f"_{name}_code"], "left").drop(f"_{name}_code")
-    # The fallback label is one value of a fixed code list.
-    fallback = labels.where((F.col("list_name") == "state") & (F.col("code") == fallback_state)).select("label").first()
-    fallback_label = fallback[0] if fallback else None
+    # The fallback label is a scalar subquery: at most one row per (list, code), evaluated
+    # inside the plan rather than fetched to the driver while the plan is built.
+    fallback = (
+        labels.where((F.col("list_name") == F.lit("state")) & (F.col("code") == F.lit(fallback_state)))
+        .select("label")
+        .scalar()
+    )
     return rows.select(
         "cic_id",
         "port_name",
         "country_name",
         "mode_name",
         "visa_name",
-        F.coalesce(F.col("state_name"), F.lit(fallback_label).cast("string")).alias("state_name"),
+        F.coalesce(F.col("state_name"), fallback).alias("state_name"),
     )
 
 
