@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.text import region_substring, rounded_ratio
@@ -360,8 +360,10 @@ def build_top_airline_per_country(fact: DataFrame, countries: DataFrame) -> Data
     per_pair = fact.groupBy("orig_country_code", "airline").agg(F.count(F.lit(1)).alias("n"))
     named = per_pair.join(countries, per_pair["orig_country_code"] == countries["country_code"])
     counts = named.groupBy("country_name", "airline").agg(F.sum("n").cast("bigint").alias("arrivals"))
-    best = counts.groupBy("country_name").agg(F.max("arrivals").alias("_best"))
-    return counts.join(best, "country_name").where(F.col("arrivals") == F.col("_best")).select(
+    # The counts hold at most one row per (country, airline), so a window per country is
+    # bounded by the number of airlines, however skewed the arrivals are.
+    by_country = Window.partitionBy("country_name").orderBy(F.desc("arrivals"))
+    return counts.withColumn("_rank", F.rank().over(by_country)).where(F.col("_rank") == 1).select(
         "country_name", "airline", "arrivals"
     )
 
