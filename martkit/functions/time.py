@@ -36,6 +36,12 @@ def epoch_to_hour(ms: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.floor(_col(ms) / F.lit(3_600_000)), F.expr(EPOCH_NTZ))
 
 
+def hour_floor(ts: Column | str) -> Column:
+    """Start of the hour holding a timestamp without zone (no session zone involved)."""
+    epoch = F.expr(EPOCH_NTZ)
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, _col(ts)), epoch)
+
+
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
     """Hour, day of month, ISO week, month and calendar year of a timestamp."""
     t = _col(ts)

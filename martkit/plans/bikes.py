@@ -71,6 +71,32 @@ def build_trip_duration_facts(trips: DataFrame) -> DataFrame:
     return summarize_measure(trips, "bikeid", "tripduration")
 
 
+def build_station_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and their difference per station and hour, for rebalancing.
+
+    Both sides are counted per (station, hour) first, so the outer join sees one row per
+    station-hour on each side however busy a station is.
+    """
+    from martkit.functions.time import hour_floor
+
+    out = trips.groupBy(F.col("from_station_id").alias("station_id"), hour_floor("start_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("departures")
+    )
+    inn = trips.groupBy(F.col("to_station_id").alias("station_id"), hour_floor("end_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    both = out.join(inn, ["station_id", "hour_start"], "full")
+    departures = F.coalesce(F.col("departures"), F.lit(0)).cast("bigint")
+    arrivals = F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint")
+    return both.select(
+        "station_id",
+        "hour_start",
+        departures.alias("departures"),
+        arrivals.alias("arrivals"),
+        (arrivals - departures).alias("net_change"),
+    )
+
+
 def _extreme_birthyear(trips: DataFrame, lowest: bool) -> DataFrame:
     order = F.asc("birthyear") if lowest else F.desc("birthyear")
     per_year = trips.groupBy("birthyear").agg(F.count(F.lit(1)).alias("trips"))
@@ -161,5 +187,9 @@ def city_with_most_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_city_with_most_stations(read_stations(spark, data_dir))
 
 
+def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_station_hourly_balance(read_trips(spark, data_dir))
+
+
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_approx_trip_duration_quantiles(read_trips(spark, data_dir))

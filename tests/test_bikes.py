@@ -22,6 +22,7 @@ ORACLE_QUERIES = [
     "youngest_rider",
     "busiest_bike",
     "city_with_most_stations",
+    "station_hourly_balance",
 ]
 
 

@@ -142,3 +142,17 @@ def test_keyed_loads_are_idempotent(spark, target, batch):
     once = loads.last_wins_rows(t, b, ["k"], ["o"])
     assert rows(loads.last_wins_rows(once, b, ["k"], ["o"])) == rows(once)
     assert once.select("k").distinct().count() == once.count()
+
+
+def test_station_hours_do_not_depend_on_the_session_zone(spark, data_root):
+    from martkit.plans import reference_sql
+    from tests.oracle import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        df = bikes.station_hourly_balance(spark, data_dir)
+        assert_same_rows(df, data_dir, reference_sql("station_hourly_balance"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
