@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_lookup_job": sessions.session_lookup_job,
     "session_playlist": sessions.session_playlist,
     "session_summary": listening.session_summary,
+    "sessions_per_user": listening.sessions_per_user,
     "song_artist_catalog": listening.song_artist_catalog,
     "song_at_session_item": sessions.song_at_session_item,
     "song_listeners": sessions.song_listeners,

@@ -627,3 +627,20 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_session_summary(read_log(spark, data_dir))
+
+
+def build_sessions_per_user(log: DataFrame) -> DataFrame:
+    """Per identified user and UTC day of play: sessions with a play, distinct plays and
+    seconds listened."""
+    plays = distinct_events(song_plays(log), ["userId", "length"]).where(F.col("userId") != F.lit(""))
+    return plays.groupBy(
+        user_id().alias("user_id"), F.to_date(epoch_to_seconds("ts")).alias("play_date")
+    ).agg(
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count(F.lit(1)).alias("plays"),
+        F.coalesce(F.sum("length"), F.lit(0.0)).alias("listen_seconds"),
+    )
+
+
+def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_sessions_per_user(read_log(spark, data_dir))

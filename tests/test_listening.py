@@ -30,6 +30,7 @@ ORACLE_QUERIES = [
     "late_event_report",
     "daily_activity",
     "session_summary",
+    "sessions_per_user",
 ]
 
 
