@@ -47,18 +47,26 @@ def _slug(page: str) -> str:
 
 
 def user_features(log: DataFrame) -> DataFrame:
-    """One row per identified user with activity features and the churn label."""
+    """One row per identified user with activity features and the churn label.
+
+    The cancellation pages set the label only; every feature skips them, so the model
+    cannot read the answer from the events that record it.
+    """
     events = log.where(F.col("userId") != F.lit(""))
-    day = epoch_to_date("ts")
+    churn_event = F.col("page").isin(CHURN_PAGES)
+
+    def kept(c):
+        return F.when(~churn_event, c)
+
     per_user = events.groupBy(F.col("userId").alias("user_id")).agg(
         *[F.count_if(F.col("page") == F.lit(p)).cast("double").alias(_slug(p)) for p in FEATURE_PAGES],
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_distinct("sessionId").cast("double").alias("sessions"),
-        F.count_distinct(day).cast("double").alias("active_days"),
+        F.count(kept(F.lit(1))).cast("double").alias("events"),
+        F.count_distinct(kept(F.col("sessionId"))).cast("double").alias("sessions"),
+        F.count_distinct(kept(epoch_to_date("ts"))).cast("double").alias("active_days"),
         F.coalesce(F.sum(F.when(F.col("page") == "NextSong", F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        ((F.max("ts") - F.min("registration")) / F.lit(86_400_000.0)).alias("account_days"),
-        F.max(F.col("page").isin(CHURN_PAGES).cast("int")).alias("churned"),
+        F.avg(kept((F.col("level") == "paid").cast("double"))).alias("paid_share"),
+        ((F.max(kept(F.col("ts"))) - F.min("registration")) / F.lit(86_400_000.0)).alias("account_days"),
+        F.max(churn_event.cast("int")).alias("churned"),
     )
     return per_user.fillna({"account_days": 0.0, "paid_share": 0.0})
 
