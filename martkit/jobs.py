@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_trip_duration_quantiles": bikes.approx_trip_duration_quantiles,
     "arrival_date_parts": arrivals.arrival_date_parts,
     "arrival_orphan_keys": arrivals.arrival_orphan_keys,
+    "arrivals_by_port_month": arrivals.arrivals_by_port_month,
     "arrivals_star_job": arrivals_jobs.arrivals_star_job,
     "arrivals_without_departure": arrivals.arrivals_without_departure,
     "artist_count": listening.artist_count,

@@ -464,3 +464,28 @@ def top_airline_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_clean_demographics(_src(spark, data_dir, "city_demographics"))
+
+
+# Visa categories of the admission records: code and the share column it feeds.
+VISA_CATEGORIES = {1: "business", 2: "pleasure", 3: "student"}
+
+
+def build_arrivals_by_port_month(fact: DataFrame) -> DataFrame:
+    """Arrivals per port of entry and month of arrival, with the share of each visa
+    category rounded half up to 2 places. One grouped pass with a conditional count per
+    listed category."""
+    month = F.make_date(F.year("arrival_date"), F.month("arrival_date"), F.lit(1))
+    counts = fact.groupBy("port_code", month.alias("month_start")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        *[F.count_if(F.col("visa_code") == F.lit(code)).alias(name) for code, name in VISA_CATEGORIES.items()],
+    )
+    return counts.select(
+        "port_code",
+        "month_start",
+        "arrivals",
+        *[rounded_ratio(name, "arrivals").alias(f"{name}_share") for name in VISA_CATEGORIES.values()],
+    )
+
+
+def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_arrivals_by_port_month(fact_arrivals(spark, data_dir))

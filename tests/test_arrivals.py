@@ -29,6 +29,7 @@ ORACLE_QUERIES = [
     "popular_entry_modes",
     "popular_visa_types",
     "top_airline_per_country",
+    "arrivals_by_port_month",
 ]
 
 
