@@ -107,3 +107,19 @@ def test_conform_reports_types_nulls_and_lengths(spark):
     assert sorted((r.column_name, r.reason) for r in rejected.collect()) == [
         ("k", "bad_type"), ("k", "not_null"), ("name", "too_long")
     ]
+
+
+def test_partition_values_keep_their_declared_types(spark, scratch_dir):
+    from martkit.sources.files import scan_parquet
+    from martkit.types import schema
+
+    declared = schema("k int, month string")
+    path = os.path.join(scratch_dir, "parts")
+    loads.write_partitioned(spark.createDataFrame([(1, "04"), (2, "11")], declared), path, ["month"])
+    inferred = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+    assert inferred["month"] == "int"  # what inference alone would give
+    typed = scan_parquet(spark, path, declared)
+    assert sorted((r.k, r.month) for r in typed.collect()) == [(1, "04"), (2, "11")]
+    empty = os.path.join(scratch_dir, "empty")
+    loads.write_partitioned(spark.createDataFrame([], declared), empty, ["month"])
+    assert scan_parquet(spark, empty, declared).count() == 0
