@@ -129,3 +129,16 @@ def test_empty_fact_fails_validation(spark, data_root):
     report = {(r.check_name, r.target): r for r in arrivals_jobs.validate_model(spark, fact, dims).collect()}
     assert report[("has_rows", "fact")].passed is False
     assert all(r.valid is False for r in report.values())
+
+
+def test_partition_sizing_and_schema_parser():
+    from pyspark.sql import types as T
+
+    from martkit.session import shuffle_partitions_for
+    from martkit.types import schema
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409_600
+    parsed = schema("a decimal(16,2) NOT NULL, b timestamp_ntz, c string")
+    assert parsed["a"].dataType == T.DecimalType(16, 2) and parsed["a"].nullable is False
+    assert parsed["b"].dataType == T.TimestampNTZType() and parsed["c"].nullable is True
