@@ -1,6 +1,7 @@
 """A document quality classifier with supervised subword embeddings.
 
-Each word and each run of ``GRAM`` bytes is hashed to a learned vector. A document is the
+Each word and each run of ``GRAM`` bytes is hashed to a learned vector; a word that repeats the
+one before it has a vector of its own, which tells stuttering text apart. A document is the
 average of its vectors, and a softmax layer on that average gives the class probabilities.
 Numpy fits the vectors by stochastic gradient descent on a bounded labelled sample.
 
@@ -23,6 +24,8 @@ from martkit.sources.files import read_table
 
 BUCKET_BITS = 18
 GRAM = 4
+#: Stands for a word that repeats its predecessor.
+REPEAT = np.uint64(0x5EED) << np.uint64(40)
 SIZE = 8
 EPOCHS = 4
 RATE = 0.2
@@ -45,9 +48,12 @@ def _features(texts: pa.Array):
         starts = np.arange(max(0, len(content) - GRAM + 1))
         grams = span_hashes(words.sums, starts, starts + GRAM)
         # Words and byte runs in the order of their first byte keep the features of a text together.
+        tokens = words.hashes.copy()
+        repeats = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
+        tokens[np.setdiff1d(repeats, words.bounds)] = REPEAT
         places = np.concatenate([starts, words.starts])
         order = np.argsort(places, kind="stable")
-        hashes = np.concatenate([grams, words.hashes])[order]
+        hashes = np.concatenate([grams, tokens])[order]
         yield (hashes >> shift).astype(np.int64), np.searchsorted(places[order], offsets)
 
 
