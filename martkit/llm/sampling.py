@@ -13,11 +13,11 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int
+    documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int, extra: tuple[str, ...] = ()
 ) -> tuple[pd.DataFrame, float]:
     """Up to ``rows_per_class`` texts of each class 0 and 1, and the share of class 1 among all labels.
 
-    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and the 0/1 column
+    ``documents`` has ``doc_id``, ``text`` and the ``extra`` columns to bring along, ``labels`` has ``doc_id`` and the 0/1 column
     ``label``; rows without an identifier or label are left out. The rows are picked by a hash of
     the identifier, so the same input always gives the same sample. Only the picked identifiers,
     a bounded number, meet the texts.
@@ -26,8 +26,8 @@ def labelled_sample(
     pick = F.xxhash64(F.col("doc_id").cast("string"))
     classes = [known.where(F.col("label") == value).orderBy(pick, "doc_id").limit(rows_per_class) for value in (0, 1)]
     chosen = classes[0].unionByName(classes[1])
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text")).toPandas()
+    rows = documents.select("doc_id", "text", *extra).join(F.broadcast(chosen), "doc_id")
+    sample = rows.select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text"), *extra).toPandas()
     share = known.where(F.col("label").isin(0, 1)).agg(F.avg("label")).first()[0]
     # Sorted, because the order in which partitions arrive may differ between runs.
     return sample.sort_values(["doc_id", "label", "text"], ignore_index=True), float(share if share is not None else 0.5)
