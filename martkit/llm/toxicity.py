@@ -83,6 +83,17 @@ def predict(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(np.concatenate(logits), -500, 500)))
 
 
+def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How much more often toxic than clean texts hold each bucket, as smoothed log-odds; 0 for unseen ones."""
+    counts = np.zeros((2, 1 << BUCKET_BITS))
+    for buckets, label in zip(documents, labels):
+        counts[int(label), np.unique(buckets)] += 1
+    sizes = np.bincount(labels.astype(np.int64), minlength=2)[:, None]
+    smooth = 10 * sizes / sizes.sum()
+    odds = np.log((counts + smooth) / (sizes + smooth))
+    return (odds[1] - odds[0] - (np.log(smooth / (sizes + smooth))[1] - np.log(smooth / (sizes + smooth))[0])).astype(np.float32)
+
+
 def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Fit the network to 0/1 ``labels``. Without both classes every text scores that class's share, smoothed."""
     random = np.random.default_rng(seed)
@@ -105,6 +116,11 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         for buckets, bounds in _word_buckets(pa.array(texts, pa.large_string()))
         for first, last in zip(bounds[:-1], bounds[1:])
     ]
+    # The first coordinate starts as the evidence of the labels, which few documents suffice for.
+    model.vectors[:, 0] = _evidence(documents, labels) / 2
+    for filters, offset in zip(model.filters, model.offsets):
+        filters[:, 0, ::2] = 0.5
+        offset[::2] = -0.5
     # Adagrad: vectors of rare words take larger steps than those of common ones.
     seen = np.full((1 << BUCKET_BITS, 1), 1e-3, dtype=np.float32)
     bias, output = model.bias, model.output
