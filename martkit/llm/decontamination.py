@@ -110,8 +110,9 @@ def find_contamination(
     if window < GRAM:
         raise ValueError(f"window must be at least {GRAM} words")
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    # The hash of the text names the document: repeated or missing identifiers do no harm.
-    rows = documents.select(F.struct("*").alias("row")).withColumn("id", F.xxhash64(f"row.{text_col}"))
+    # A hash of text and identifier names the document: repeated or missing identifiers do no harm, and
+    # the copies of one text stay spread over all tasks.
+    rows = documents.select(F.struct("*").alias("row")).withColumn("id", F.xxhash64(f"row.{text_col}", f"row.{id_col}"))
     texts = rows.select("id", F.col(f"row.{text_col}").alias("text"))
     sizes = _short_sizes(items, window)
     sought = _fingerprint_rows(items, window, (), items=True).withColumnRenamed("id", "item").distinct()
