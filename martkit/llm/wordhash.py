@@ -89,6 +89,13 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = stop
 
 
+def running_sums(content: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The running sums from which ``span_hashes`` takes the hash of any byte span."""
+    sums = np.zeros(len(content) + 1, dtype=np.uint64)
+    np.cumsum(codes[content] * _powers(_room(len(content) + 1))[0][: len(content)], out=sums[1:])
+    return sums
+
+
 def hash_words(
     content: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, codes: np.ndarray = CASELESS
 ) -> Words:
@@ -102,8 +109,7 @@ def hash_words(
     first[heads] = inside[heads]
     last[tails] = inside[tails]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(content) + 1, dtype=np.uint64)
-    np.cumsum(codes[content] * _powers(_room(len(content) + 1))[0][: len(content)], out=sums[1:])
+    sums = running_sums(content, codes)
     return Words(span_hashes(sums, starts, stops), starts, stops, np.searchsorted(starts, offsets), sums)
 
 
