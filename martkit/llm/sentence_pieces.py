@@ -30,7 +30,9 @@ from martkit.sources.files import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
+#: Tokens that are decoded at a time.
+DECODED_TOKENS = 200_000
 
 
 class Vocabulary:
@@ -44,7 +46,11 @@ class Vocabulary:
         self.ids = {pieces[i]: i for i in plain}
         self.scores = {pieces[i]: model.get_score(i) for i in plain}
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self.longest = max(map(len, self.ids))
+        # Lengths of the pieces that end in the same two characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items() if len(ending) == 2}
         self.contents = [b""] * size
         for i in plain:
             self.contents[i] = pieces[i].replace(MARK, " ").encode()
@@ -88,18 +94,32 @@ class WordEncoder:
 
     def add(self, words: list[tuple[str, int]]) -> None:
         """Encode ``(word, hash)`` pairs in the order of their trie."""
-        ids, byte_ids, longest = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.longest
+        ids, byte_ids, lengths, apart = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.lengths, self.apart
         last: list[str] = [""]  # last[i]: the last piece of the encoding of the first i characters
         before = ""
         for word, key in sorted(words):
-            common = len(os.path.commonprefix((before, word)))
+            common = 0
+            for ours, theirs in zip(word, before):
+                if ours != theirs:
+                    break
+                common += 1
             del last[common + 1 :]
             for end in range(common + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (piece in ids or end - start == 1) and (not start or self.stays_apart(last[start], piece)):
-                        last.append(piece)
-                        break
+                found = word[end - 1]  # a single character always fits where no longer piece does
+                for length in lengths.get(word[end - 2 : end], ()) if end > 1 else ():
+                    if length > end:
+                        continue
+                    piece = word[end - length : end]
+                    if piece in ids:
+                        if length == end:
+                            found = piece
+                            break
+                        left = last[end - length]
+                        holds = apart.get((left, piece))
+                        if self.stays_apart(left, piece) if holds is None else holds:
+                            found = piece
+                            break
+                last.append(found)
             before = word
             pieces, end = [], len(word)
             while end:
@@ -161,13 +181,24 @@ def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
 
 def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
     """The text of token ids. It equals the encoded text, but that a U+2581 in it comes back as a space."""
-    contents = vocabulary.contents
+    content = np.frombuffer(b"".join(vocabulary.contents), dtype=np.uint8)
+    sizes = np.array([len(piece) for piece in vocabulary.contents])
+    places = np.cumsum(sizes) - sizes
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         ends, values = rows.offsets.to_numpy(), rows.values.to_numpy()
-        texts = (b"".join(map(contents.__getitem__, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:]))
-        return pa.array([text[1:].decode(errors="replace") for text in texts], pa.string())
+        texts, row = [], 0
+        while row < len(rows):
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + DECODED_TOKENS, "right")) - 1)
+            tokens = values[ends[row] : ends[stop]]
+            size = sizes[tokens]
+            until = np.concatenate([[0], np.cumsum(size)])
+            joined = content[np.arange(until[-1]) + np.repeat(places[tokens] - until[:-1], size)].tobytes()
+            bounds = until[ends[row : stop + 1] - ends[row]].tolist()
+            texts += [joined[a + 1 : b].decode(errors="replace") for a, b in zip(bounds[:-1], bounds[1:])]
+            row = stop
+        return pa.array(texts, pa.string())
 
     return decode(tokens)
 
