@@ -67,11 +67,16 @@ def fit(texts: list[str], labels: np.ndarray, class_share: float = 0.5, seed: in
     ones = float(np.mean(labels)) if len(labels) else 0.0
     if not 0 < ones < 1:
         return QualityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), prior)
+    # Features and their shares of all documents lie in few large arrays, which are given back when the fit ends.
     documents = []
     for buckets, bounds in _features(pa.array(texts, pa.large_string())):
-        for first, last in zip(bounds[:-1], bounds[1:]):
-            features, counts = np.unique(buckets[first:last], return_counts=True)
-            documents.append((features.astype(np.int32), (counts / max(1, last - first)).astype(np.float32)))
+        sizes = np.diff(bounds)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        keys, counts = np.unique(owner << BUCKET_BITS | buckets, return_counts=True)
+        owner, features = keys >> BUCKET_BITS, (keys & ((1 << BUCKET_BITS) - 1)).astype(np.int32)
+        shares = (counts / sizes[owner]).astype(np.float32)
+        cuts = np.searchsorted(owner, np.arange(len(sizes) + 1))
+        documents += [(features[a:b], shares[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / SIZE, 1 / SIZE, (1 << BUCKET_BITS, SIZE)).astype(np.float32)
     output, bias = np.zeros((SIZE, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
