@@ -92,9 +92,10 @@ def find_licences(
     # Filtering a list of one entry makes the pairs and tests their number in one evaluation.
     suitable = F.filter(F.array(word_pairs(F.col("passage"))), lambda pairs: F.size(pairs).isin(sorted(sizes)))
     paired = passages.select("id", "passage", F.explode(suitable).alias("pairs")).withColumn("size", F.size("pairs"))
+    # The templates are an argument held in memory, so they are small enough to go to every task.
     common = (
         paired.select("id", "passage", "size", F.explode("pairs").alias("pair"))
-        .join(sought, "pair")
+        .join(F.broadcast(sought), "pair")
         .groupBy("id", "passage", "size", "licence", "template", "template_size")
         .agg(F.count(F.lit(1)).alias("common"))
     )
