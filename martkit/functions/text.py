@@ -61,3 +61,15 @@ def hash_key(session_id: Column | str, start_time: Column | str) -> Column:
 def row_key(*cols: Column | str) -> Column:
     """Repeatable 32-character key from several columns joined with a separator."""
     return F.md5(F.concat_ws("|", *[F.coalesce(_col(c).cast("string"), F.lit("\\N")) for c in cols]))
+
+
+def single_json_object(line: Column) -> Column:
+    """The line as a ``VARIANT`` if it is exactly one JSON object, else NULL.
+
+    The JSON parser stops after the first value and ignores what follows. As the first member of
+    an array with a known second and last one, the object must be followed by nothing.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"#end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)

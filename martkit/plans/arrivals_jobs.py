@@ -22,7 +22,7 @@ from martkit.operators import loads
 from martkit.operators.quality import DataQualityError, union_all
 from martkit.operators.relational import orphan_keys_by_relationship
 from martkit.plans import arrivals
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 from martkit.sources.files import SourceSpec, load_sources, table_path
 from martkit.types import schema
 
@@ -122,7 +122,7 @@ def validate_model(spark: SparkSession, fact: DataFrame, dims: Mapping[str, Data
 
 
 def build_and_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    root = (output_dir or warehouse_path(spark, "arrivals_star")).rstrip("/")
+    root = (output_dir or fresh_path(spark, "arrivals_star")).rstrip("/")
     sources = load_catalog(spark, source_specs(data_dir))
     fact, dims = publish_model(spark, sources, root)
     return fact, validate_model(spark, fact, dims)

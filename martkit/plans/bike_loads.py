@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.operators import loads
 from martkit.operators.quality import DataQualityError
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 from martkit.sources.files import month_starts, read_table, scan_delimited_skipping
 from martkit.specs import ColumnSpec, TableSpec, conform
 
@@ -124,14 +124,24 @@ def load_trip_months(trips: DataFrame, path: str, first: date, last: date) -> No
     of those months, repeats kept; other months stay as they are.
 
     The month range is a filter on ``start_time`` that reaches the scan, and the write
-    overwrites only the (year, month) partitions present in the batch.
+    overwrites only the (year, month) partitions present in the batch. Only if a stored month of
+    the range has no input trips any more is the table written anew without it.
     """
     months = month_starts(first, last)
     low = F.lit(months[0]).cast("timestamp_ntz")
     after = months[-1]
     end = date(after.year + (after.month == 12), after.month % 12 + 1, 1)
     batch = trips.where((F.col("start_time") >= low) & (F.col("start_time") < F.lit(end).cast("timestamp_ntz")))
-    loads.load_interval(trips_with_month(batch), path, ["year", "month"])
+    batch = trips_with_month(batch)
+    spark, parts = trips.sparkSession, ["year", "month"]
+    if loads.table_exists(spark, path):
+        stored = loads.read_stored(spark, path)
+        in_range = F.make_date("year", "month", F.lit(1)).between(F.lit(months[0]), F.lit(after))
+        emptied = stored.where(in_range).select(*parts).distinct().join(batch.select(*parts).distinct(), parts, "left_anti")
+        if not emptied.isEmpty():
+            loads.replace_table(stored.where(~in_range).unionByName(batch), path, parts)
+            return
+    loads.load_interval(batch, path, parts)
 
 
 def monthly_counts(stored: DataFrame) -> DataFrame:
@@ -152,7 +162,7 @@ def trips_monthly_backfill(
     quarter back, and report the stored trips per month. Reloading leaves the result
     unchanged because each load replaces only its own months."""
     trips = read_table(spark, data_dir, "bike_trips")
-    path = output_path or warehouse_path(spark, "bike_backfill", "trips")
+    path = output_path or fresh_path(spark, "bike_backfill", "trips")
     load_trip_months(trips, path, first, last)
     months = month_starts(first, last)
     chunks = [months[i : i + 3] for i in range(0, len(months), 3)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import loads
 from martkit.operators.relational import count_by_group, filter_range, summarize_measure
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 from martkit.sources.files import read_table
 
 # Riders born in or before this year are "older"; after the second, "younger".
@@ -143,7 +143,7 @@ def build_approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    root = output_dir or warehouse_path(spark, "bikes")
+    root = output_dir or fresh_path(spark, "bikes")
     return loads.replace_table(df, f"{root.rstrip('/')}/{name}", reads_target=False)
 
 

@@ -494,11 +494,15 @@ def build_play_extract(log: DataFrame) -> DataFrame:
     )
 
 
-def build_approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per UTC day and artist name (HyperLogLog++)."""
+def build_approx_daily_listeners(log: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct listeners per UTC day and artist name.
+
+    Sketches of ``2 ** sketch_bits`` registers have a standard error of about 0.8%. They start small
+    and grow with the listeners of their group, so the many small groups stay cheap to shuffle.
+    """
     plays = song_plays(log).where((F.col("userId") != F.lit("")) & F.col("artist").isNotNull())
     return plays.groupBy(F.to_date(epoch_to_seconds("ts")).alias("play_date"), "artist").agg(
-        F.approx_count_distinct("userId", rsd).alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", sketch_bits)).alias("listeners")
     )
 
 

@@ -19,7 +19,7 @@ from martkit.functions.text import non_blank
 from martkit.operators import loads
 from martkit.operators.relational import pick_per_key
 from martkit.plans import listening
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 
 WINNER_ORDER = ["log_file", "ts"]
 EXTRACT_COLUMNS = [
@@ -93,17 +93,13 @@ def song_at_session_item(
 ) -> DataFrame:
     """Artist, song and length heard at a session and item (default: the smallest key)."""
     log = listening.read_log(spark, data_dir)
-    table = build_session_item_table(log)
     if session_id is None or item_in_session is None:
-        key = artist_rows(log).agg(F.min(F.struct("sessionId", "itemInSession")).alias("k")).select(
-            F.col("k.sessionId").alias("session_id"), F.col("k.itemInSession").alias("item_in_session")
-        )
-        hit = table.join(key, ["session_id", "item_in_session"])
+        smallest = artist_rows(log).agg(F.min(F.struct("sessionId", "itemInSession")).alias("k")).select("k.*")
+        # One row: the log is cut down to it before events are picked per key.
+        events = log.join(F.broadcast(smallest), ["sessionId", "itemInSession"], "left_semi")
     else:
-        hit = table.where(
-            (F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == F.lit(item_in_session))
-        )
-    return hit.select("artist", "song", "length")
+        events = log.where((F.col("sessionId") == session_id) & (F.col("itemInSession") == item_in_session))
+    return build_session_item_table(events).select("artist", "song", "length")
 
 
 def session_playlist(
@@ -112,18 +108,14 @@ def session_playlist(
     """The songs of one user's session in item order, with the user's name (default: the
     smallest session of an identified user)."""
     log = listening.read_log(spark, data_dir)
-    table = build_user_session_table(log)
     if user_id is None or session_id is None:
-        key = (
-            artist_rows(log)
-            .where(F.col("userId") != F.lit(""))
-            .agg(F.min(F.struct("sessionId", "userId")).alias("k"))
-            .select(F.col("k.sessionId").alias("session_id"), F.col("k.userId").alias("user_id"))
-        )
-        hit = table.join(key, ["session_id", "user_id"])
+        identified = artist_rows(log).where(F.col("userId") != F.lit(""))
+        smallest = identified.agg(F.min(F.struct("sessionId", "userId")).alias("k")).select("k.*")
+        events = log.join(F.broadcast(smallest), ["sessionId", "userId"], "left_semi")
     else:
-        hit = table.where((F.col("session_id") == F.lit(session_id)) & (F.col("user_id") == F.lit(user_id)))
-    return hit.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
+        events = log.where((F.col("sessionId") == session_id) & (F.col("userId") == user_id))
+    playlist = build_user_session_table(events)
+    return playlist.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
 
 
 def most_listened_song(log: DataFrame) -> DataFrame:
@@ -136,12 +128,11 @@ def most_listened_song(log: DataFrame) -> DataFrame:
 def song_listeners(spark: SparkSession, data_dir: str, song: str | None = None) -> DataFrame:
     """Every identified user who listened to a song title, once each."""
     log = listening.read_log(spark, data_dir)
-    table = build_song_listener_table(log)
     if song is None:
-        hit = table.join(most_listened_song(log), "song")
+        events = log.join(F.broadcast(most_listened_song(log)), "song", "left_semi")
     else:
-        hit = table.where(F.col("song") == F.lit(song))
-    return hit.select("user_id", "first_name", "last_name")
+        events = log.where(F.col("song") == F.lit(song))
+    return build_song_listener_table(events).select("user_id", "first_name", "last_name")
 
 
 def write_extract(log: DataFrame, path: str) -> None:
@@ -170,7 +161,7 @@ def play_extract(spark: SparkSession, data_dir: str, output_path: str | None = N
     The rows are returned from the source rather than re-read from the CSV files: in CSV
     an empty text and a NULL are written alike, and the extract keeps values unchanged.
     """
-    path = output_path or warehouse_path(spark, "sessions", "extract_csv")
+    path = output_path or fresh_path(spark, "sessions", "extract_csv")
     log = listening.read_log(spark, data_dir)
     write_extract(log, path)
     return listening.build_play_extract(log)
@@ -185,7 +176,7 @@ def session_lookup_job(
 ) -> DataFrame:
     """Build the CSV extract and the three keyed lookup tables; return the session-item
     table as stored."""
-    root = (output_dir or warehouse_path(spark, "sessions")).rstrip("/")
+    root = (output_dir or fresh_path(spark, "sessions")).rstrip("/")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     log = listening.read_log(spark, data_dir)
     write_extract(log, f"{root}/extract_csv")

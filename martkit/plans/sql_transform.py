@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import loads
 from martkit.plans import listening
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 
 # Default transform: every play with the song id of each exact catalog match.
 PLAYS_WITH_SONG_IDS = """
@@ -62,5 +62,5 @@ def sql_transform(
     """Run ``query`` over the log and catalog of ``data_dir`` and store it (default: the
     plays with their matched song ids, replacing the table)."""
     frames = {"listen_log": listening.read_log(spark, data_dir), "song_catalog": listening.read_catalog(spark, data_dir)}
-    path = output_path or warehouse_path(spark, "transforms", "plays_with_song_ids")
+    path = output_path or fresh_path(spark, "transforms", "plays_with_song_ids")
     return run_transform(spark, query, frames, path, mode, args={"page": listening.PLAY_PAGE})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.operators import loads
 from martkit.operators.relational import pick_per_key
 from martkit.plans import listening
-from martkit.session import warehouse_path
+from martkit.session import fresh_path
 
 USER_KEY = ["user_id"]
 USER_TABLE_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -44,7 +44,7 @@ def user_batch(log: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
 
 def _stage(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
     log = listening.read_log(spark, data_dir)
-    path = warehouse_path(spark, "users", name)
+    path = fresh_path(spark, "users", name)
     loads.replace_table(users_before(log), path, reads_target=False)
     return path, user_batch(log)
 

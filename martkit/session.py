@@ -9,6 +9,7 @@ session leaves that setting empty (as in local tests).
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,14 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
     return _join(root, "martkit", *parts)
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new location under the warehouse folder for the tables of one run.
+
+    A result read from an earlier run keeps its files when the job runs again.
+    """
+    return warehouse_path(spark, *parts, f"run-{uuid.uuid4().hex}")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only if the session has none."""
     sc = spark.sparkContext

@@ -4,7 +4,7 @@
 ``stage_json_paths`` fills column *i* from JSON path *i*, e.g. ``firstName`` into
 ``first_name``. Each line is parsed once into a ``VARIANT``; every value is then cast to
 its column type with ``try_variant_get`` (a value that does not convert becomes NULL,
-and keys not asked for are ignored). Keys match case-sensitively.
+keys not asked for are ignored, and a line that is not exactly one JSON object gives NULLs). Keys match case-sensitively.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.functions.text import single_json_object
 from martkit.sources.files import read_table
 from martkit.types import schema
 
@@ -25,7 +26,7 @@ def _path(key: str) -> str:
 
 def stage_json_auto(lines: DataFrame, target: StructType, line_column: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Columns of ``target`` filled from the same-named JSON keys, types coerced."""
-    parsed = lines.select(*keep, F.try_parse_json(F.col(line_column)).alias("_v"))
+    parsed = lines.select(*keep, single_json_object(F.col(line_column)).alias("_v"))
     return parsed.select(
         *keep,
         *[F.try_variant_get(F.col("_v"), _path(f.name), f.dataType.simpleString()).alias(f.name) for f in target.fields],
@@ -36,7 +37,7 @@ def stage_json_paths(
     lines: DataFrame, mapping: Sequence[tuple[str, str, str]], line_column: str = "line", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Columns filled from JSON paths: ``mapping`` holds ``(column, path, type)``."""
-    parsed = lines.select(*keep, F.try_parse_json(F.col(line_column)).alias("_v"))
+    parsed = lines.select(*keep, single_json_object(F.col(line_column)).alias("_v"))
     return parsed.select(*keep, *[F.try_variant_get(F.col("_v"), path, t).alias(c) for c, path, t in mapping])
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans import bikes, reference_sql
+from martkit.plans import bike_loads, bikes, reference_sql
 from tests.oracle import assert_same_rows
 
 ORACLE_QUERIES = [
@@ -61,18 +62,12 @@ def test_empty_extreme_gives_no_row(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_monthly_backfill_matches_sql(spark, data_root, folder, scratch_dir):
-    from martkit.plans import bike_loads
-
     data_dir = os.path.join(data_root, folder)
     df = bike_loads.trips_monthly_backfill(spark, data_dir, output_path=os.path.join(scratch_dir, "trips"))
     assert_same_rows(df, data_dir, reference_sql("trips_monthly_backfill"))
 
 
 def test_month_reload_leaves_other_months(spark, scratch_dir):
-    import datetime as dt
-
-    from martkit.plans import bike_loads
-
     trips = spark.createDataFrame(
         [(1, dt.datetime(2025, 1, 5)), (2, dt.datetime(2025, 2, 5)), (3, dt.datetime(2025, 2, 6))],
         "trip_id long, start_time timestamp_ntz",
@@ -87,7 +82,6 @@ def test_month_reload_leaves_other_months(spark, scratch_dir):
 
 def test_load_and_check_rejects_and_fails_on_empty(spark, scratch_dir):
     from martkit.operators.quality import DataQualityError
-    from martkit.plans import bike_loads
     from martkit.specs import ColumnSpec, TableSpec
 
     spec = TableSpec("t", [ColumnSpec("k", "int", nullable=False), ColumnSpec("v", "string")])
@@ -107,3 +101,20 @@ def test_load_and_check_rejects_and_fails_on_empty(spark, scratch_dir):
         bike_loads.load_and_check_job(
             spark, {"t2": bike_loads.DelimitedSource(spec, empty)}, "check_db", os.path.join(scratch_dir, "db")
         )
+
+
+def test_reloading_a_range_empties_months_without_trips(spark, scratch_dir):
+    path = f"{scratch_dir}/trips"
+    days = [dt.datetime(2025, 1, 5), dt.datetime(2025, 2, 5), dt.datetime(2025, 2, 6), dt.datetime(2025, 3, 5)]
+    trips = spark.createDataFrame([(i, day) for i, day in enumerate(days)], "trip_id long, start_time timestamp_ntz")
+    bike_loads.load_trip_months(trips, path, dt.date(2025, 1, 1), dt.date(2025, 3, 1))
+    january = trips.where("trip_id = 0")
+    bike_loads.load_trip_months(january, path, dt.date(2025, 1, 1), dt.date(2025, 2, 1))
+    assert sorted(r.trip_id for r in spark.read.parquet(path).collect()) == [0, 3]
+
+
+def test_a_stored_table_keeps_its_rows_when_the_job_runs_again(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = bikes.older_riders(spark, folder)
+    bikes.older_riders(spark, folder)
+    assert first.count() == first.count() > 0
