@@ -106,6 +106,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stage_json_paths": json_stage.stage_events_by_paths,
     "state_demographics": arrivals.state_demographics,
     "station_hourly_balance": bikes.station_hourly_balance,
+    "station_trip_pairs": bikes.station_trip_pairs,
+    "weekly_listener_retention": listening.weekly_listener_retention,
+    "missing_catalog_songs": listening.missing_catalog_songs,
     "station_traffic": bikes.station_traffic,
     "top_airline_per_country": arrivals.top_airline_per_country,
     "top_artists": listening.top_artists,

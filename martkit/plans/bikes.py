@@ -71,6 +71,16 @@ def build_trip_duration_facts(trips: DataFrame) -> DataFrame:
     return summarize_measure(trips, "bikeid", "tripduration")
 
 
+def build_station_trip_pairs(trips: DataFrame) -> DataFrame:
+    """Trips and their exact median duration per departure and arrival station; direction matters.
+
+    The median is merged from counts per distinct duration, so a busy pair is combined map-side.
+    """
+    return trips.groupBy("from_station_id", "to_station_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.median(F.col("tripduration").cast("double")).alias("median_duration")
+    )
+
+
 def build_station_hourly_balance(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and their difference per station and hour, for rebalancing.
 
@@ -187,6 +197,10 @@ def city_with_most_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_city_with_most_stations(read_stations(spark, data_dir))
 
 
+def station_trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_station_trip_pairs(read_trips(spark, data_dir))
+
+
 def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_station_hourly_balance(read_trips(spark, data_dir))
 

@@ -506,10 +506,68 @@ def build_approx_daily_listeners(log: DataFrame, sketch_bits: int = 14) -> DataF
     )
 
 
+def build_weekly_listener_retention(log: DataFrame) -> DataFrame:
+    """For the users first playing in each week, the share who play again in each later week.
+
+    Every later week up to the latest one with plays has a row. The log is reduced to one row per
+    user and week before anything is joined, so a user with very many plays costs no more than others.
+    """
+    week = F.trunc(F.to_date(epoch_to_seconds("ts")), "week").alias("week")
+    active = song_plays(log).where(F.col("userId") != F.lit("")).select("userId", week).distinct()
+    first = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    returned = (
+        active.join(first, "userId")
+        .where(F.col("week") > F.col("cohort_week"))
+        .groupBy("cohort_week", later.alias("weeks_later"))
+        .agg(F.count(F.lit(1)).alias("returned_users"))
+    )
+    cohorts = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    last_week = active.agg(F.max("week")).scalar()
+    span = F.floor(F.date_diff(last_week, "cohort_week") / 7).cast("int")
+    followed = cohorts.withColumn("span", span).where("span > 0")
+    weeks = F.explode(F.sequence(F.lit(1), "span")).alias("weeks_later")
+    rows = followed.select("cohort_week", weeks, "cohort_users")
+    users = F.coalesce("returned_users", F.lit(0))
+    return rows.join(returned, ["cohort_week", "weeks_later"], "left").select(
+        "cohort_week",
+        "weeks_later",
+        "cohort_users",
+        users.alias("returned_users"),
+        (users / F.col("cohort_users")).alias("retention"),
+    )
+
+
+def build_missing_catalog_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Songs played but absent from the catalog, names compared without case and spaces.
+
+    Plays are reduced to one row per song before the catalog is consulted.
+    """
+    keys = [normalize_text("song").alias("song_key"), normalize_text("artist").alias("artist_key")]
+    plays = song_plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull()).select("*", *keys)
+    names = plays.groupBy("song_key", "artist_key").agg(F.min("song").alias("song"), F.min("artist").alias("artist"))
+    events = plays.select("song_key", "artist_key", *EVENT_KEY).distinct()
+    counts = events.groupBy("song_key", "artist_key").agg(F.count(F.lit(1)).alias("plays"))
+    users = plays.where(F.col("userId") != F.lit("")).select("song_key", "artist_key", "userId").distinct()
+    listeners = users.groupBy("song_key", "artist_key").agg(F.count(F.lit(1)).alias("listeners"))
+    known = catalog.select(normalize_text("title").alias("song_key"), normalize_text("artist_name").alias("artist_key"))
+    song = ["song_key", "artist_key"]
+    missing = names.join(known, song, "left_anti").join(counts, song).join(listeners, song, "left")
+    return missing.select("song", "artist", "plays", F.coalesce("listeners", F.lit(0)).alias("listeners"))
+
+
 # ---------------------------------------------------------------------------------------
 # Entry points over a data folder
 
 
+def weekly_listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_weekly_listener_retention(read_log(spark, data_dir))
+
+
+def missing_catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_missing_catalog_songs(read_log(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_songs(read_catalog(spark, data_dir))
 
