@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.time import epoch_to_date
 from martkit.plans import listening
+from martkit.session import cut_lineage
 
 # Pages counted as features, and the pages that mark a cancellation (the label).
 FEATURE_PAGES = [
@@ -107,7 +108,8 @@ def score_users(model: PipelineModel, features: DataFrame) -> DataFrame:
 def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on every identified user of the log and score them: ``(user_id, churned,
     churn_probability)``."""
-    features = user_features(listening.read_log(spark, data_dir))
+    # One row per user, read in every step of the fit: stored once, so the log is read once.
+    features = cut_lineage(user_features(listening.read_log(spark, data_dir)))
     return score_users(fit_churn_model(features), features)
 
 

@@ -37,6 +37,10 @@ EXTRACT_COLUMNS = [
 ]
 
 
+# The default of spark.sql.sources.bucketing.maxBuckets.
+MAX_BUCKETS = 100_000
+
+
 def artist_rows(log: DataFrame) -> DataFrame:
     """Event-file rows with an artist (neither NULL nor empty)."""
     return log.where(non_blank("artist"))
@@ -175,9 +179,14 @@ def session_lookup_job(
     buckets: int | None = None,
 ) -> DataFrame:
     """Build the CSV extract and the three keyed lookup tables; return the session-item
-    table as stored."""
+    table as stored.
+
+    ``buckets`` is the number of files of each table; by default it follows the session's shuffle
+    partitions, up to the most buckets that Spark accepts. Listeners are bucketed by song and user,
+    so those of a popular song are spread over all buckets.
+    """
     root = (output_dir or fresh_path(spark, "sessions")).rstrip("/")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     log = listening.read_log(spark, data_dir)
     write_extract(log, f"{root}/extract_csv")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -190,7 +199,12 @@ def session_lookup_job(
         f"{root}/user_session",
     )
     loads.write_clustered(
-        build_song_listener_table(log), f"{database}.song_listener", n, ["song"], ["song", "user_id"], f"{root}/song_listener"
+        build_song_listener_table(log),
+        f"{database}.song_listener",
+        n,
+        ["song", "user_id"],
+        ["song", "user_id"],
+        f"{root}/song_listener",
     )
     return loads.write_clustered(
         build_session_item_table(log),
