@@ -172,7 +172,7 @@ def vote_probabilities(patterns: pd.DataFrame, rounds: int = 50) -> np.ndarray:
     for _ in range(rounds):
         logs = []
         for weight in (count * (1 - belief), count * belief):
-            rates = np.stack([np.bincount(v, weight, minlength=3) + 1 for v in votes_by_labeler.T])
+            rates = np.stack([np.bincount(v, weight, minlength=3) + 1.0 for v in votes_by_labeler.T])
             rates /= rates.sum(axis=1, keepdims=True)
             prior = (weight.sum() + 1) / (count.sum() + 2)
             logs.append(np.log(prior) + np.log(rates[np.arange(LABELERS), votes_by_labeler]).sum(axis=1))
