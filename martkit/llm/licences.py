@@ -1,52 +1,39 @@
 """Scan documents for licence notices and licence texts.
 
-A document's whole text, its lines and its sentences are normalised to lower-case words and compared
-with licence templates by the Dice coefficient of their sets of word pairs. The coefficient
-bounds how much the sizes of two similar texts can differ, so a passage only meets templates of
-about its own size, and most passages meet none. Everything runs as DataFrame expressions.
+A document's whole text, its paragraphs, lines and sentences, and runs of neighbouring paragraphs are
+normalised to lower-case words and compared with licence templates by the Dice coefficient of their
+sets of word pairs. The coefficient bounds how much the sizes of two similar texts can differ and how
+many pairs they share at least. So a passage only meets templates of about its own size, and texts
+without any of the words that every similar passage must hold are left out before their pairs are
+made. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.licence_texts import TEMPLATES
 from martkit.sources.files import read_table
 
 MIN_SIMILARITY = 0.8
 LINE_END = r"\r?\n"
-SENTENCE_END = r"\r?\n|(?<=[.!?])\s+(?=\p{Lu})"
-
-#: Usual wordings of notices and short licences, as ``(SPDX identifier, text)``.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
-        "Software.",
-    ),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
+#: Lines without letters and digits part paragraphs, as in comments whose lines all start with a sign.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
+
+#: Words that notices and licence texts hold and most other texts don't.
+TELLING_WORDS = frozenset(
+    """
+    advised affero apache binary bsd cc cc0 commercial commons compile compiled consequential contributors copyleft
+    copyright derivative disclaimed disclaimer distribute distributed distribution endorse exemplary fitness
+    furnished gnu granted incidental interruption legal liability liable licence license licensed licenses
+    merchantability modification modify mozilla mpl negligence neighboring procurement redistribute redistribution
+    redistributions reproduction retain sell sublicense software substitute tort unencumbered waived warranties
+    """.split()
 )
 
 
@@ -63,6 +50,42 @@ def size_bounds(pairs: int, similarity: float) -> tuple[float, float]:
     return pairs * similarity / (2 - similarity), pairs * (2 - similarity) / similarity
 
 
+def needed_words(templates: list[list[str]], similarity: float) -> list[str]:
+    """Words of which every passage that is similar to a template holds one; a template is a list of word pairs."""
+    needed: set[str] = set()
+    for pairs in templates:
+        # A similar passage lacks fewer pairs than are covered, so it holds a covered one with its word.
+        lacking = len(pairs) - ceil(size_bounds(len(pairs), similarity)[0] - 1e-9)
+        words = sorted({word for pair in pairs for word in pair.split(" ")}, key=lambda w: (w not in TELLING_WORDS, -len(w), w))
+        covered: set[str] = set()
+        for word in words:
+            if len(covered) > lacking:
+                break
+            covered.update(pair for pair in pairs if word in pair.split(" "))
+            needed.add(word)
+    return sorted(needed)
+
+
+def holds_word(text: Column, words: list[str]) -> Column:
+    """Whether one of the lower-case ``words`` stands in the text as a whole word."""
+    sign = r"[\p{L}\p{N}]"
+    # Words with the same first letter share a branch, which most places of a text then leave at once.
+    branches = (f"{first}(?:{'|'.join(word[1:] for word in same)})" for first, same in groupby(sorted(words), lambda w: w[0]))
+    return F.lower(text).rlike(f"(?<!{sign})(?:{'|'.join(branches)})(?!{sign})")
+
+
+def passages_of(text: Column, longest_run: int) -> Column:
+    """The parts of a text that can be a notice or a licence; runs have up to ``longest_run`` paragraphs."""
+    paragraphs = F.split(text, PARAGRAPH_END)
+
+    def runs(length: int) -> Column:
+        return F.transform(paragraphs, lambda _, i: F.array_join(F.slice(paragraphs, i + 1, length), "\n\n"))
+
+    ends = (PARAGRAPH_END, LINE_END, f"{LINE_END}|{SENTENCE_END}", f"{PARAGRAPH_END}|{SENTENCE_END}")
+    parts = [F.split(text, end) for end in ends] + [runs(length) for length in range(2, longest_run + 1)]
+    return F.array_distinct(F.concat(F.array(text), *parts))
+
+
 def find_licences(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -80,14 +103,22 @@ def find_licences(
     known = spark.createDataFrame(list(enumerate(templates)), "template int, t struct<licence: string, text: string>")
     known = known.select("template", "t.licence", word_pairs(F.col("t.text")).alias("pairs"))
     sought = known.select("template", "licence", F.size("pairs").alias("template_size"), F.explode("pairs").alias("pair"))
+    least, most = size_bounds(1, similarity)
+    # A little wider than the bounds, so that rounding never excludes a similar passage.
+    sought = sought.withColumns(
+        {"least": F.col("template_size") * least - 1e-6, "most": F.col("template_size") * most + 1e-6}
+    )
 
+    template_pairs = [row.pairs for row in known.select("pairs").collect()]
+    words = needed_words(template_pairs, similarity)
+    longest_run = max((text.count("\n\n") + 1 for _, text in templates), default=1)
     text = F.col("text")
-    passages = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.isNotNull())
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, LINE_END), F.split(text, SENTENCE_END)))
-    passages = passages.select("id", F.explode(parts).alias("passage"))
+    passages = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(holds_word(text, words))
+    passages = passages.select("id", F.explode(passages_of(text, longest_run)).alias("passage"))
+    passages = passages.where(holds_word(F.col("passage"), words))
     sizes = set()
-    for row in known.select(F.size("pairs").alias("size")).collect():
-        low, high = size_bounds(row.size, similarity)
+    for pairs in template_pairs:
+        low, high = size_bounds(len(pairs), similarity)
         sizes.update(range(ceil(low), floor(high) + 1))
     # Filtering a list of one entry makes the pairs and tests their number in one evaluation.
     suitable = F.filter(F.array(word_pairs(F.col("passage"))), lambda pairs: F.size(pairs).isin(sorted(sizes)))
@@ -96,6 +127,7 @@ def find_licences(
     common = (
         paired.select("id", "passage", "size", F.explode("pairs").alias("pair"))
         .join(F.broadcast(sought), "pair")
+        .where(F.col("size").between(F.col("least"), F.col("most")))
         .groupBy("id", "passage", "size", "licence", "template", "template_size")
         .agg(F.count(F.lit(1)).alias("common"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from martkit.llm import licences
 from tests.llm.odd import odd_documents
 
@@ -32,3 +34,22 @@ def test_size_bounds_never_exclude_a_similar_passage():
 def test_odd_rows_and_empty_table(spark):
     assert licences.find_licences(odd_documents(spark)).count() == 0
     assert licences.find_licences(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_wrapped_licence_inside_a_longer_document(spark):
+    mit = next(text for name, text in licences.TEMPLATES if name == "MIT" and len(text) > 200)
+    grant, notice = mit.split(" The above copyright notice ")
+    # The files are made up; the licence texts in them have their usual wording.
+    parts = ["A tool.", "Copyright (c) 2020 Somebody", grant, f"The above copyright notice {notice}", "More on the tool. " * 40]
+    wrapped = ["\n".join(textwrap.wrap(part, 70)) for part in parts]
+    sentence = "The tool is small. It is here for all. This work is licensed under the GNU\nGeneral Public License, version 3. It works."
+    rows = [(1, "\n\n".join(wrapped)), (2, "\r\n\r\n".join(wrapped)), (3, "\n#\n".join(wrapped).replace("\n", "\n# ")), (4, sentence)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.licence) for r in found} == {(1, "MIT"), (2, "MIT"), (3, "MIT"), (4, "GPL-3.0-only")}
+
+
+def test_every_similar_passage_holds_a_needed_word():
+    pairs = [f"w{i} w{i + 1}" for i in range(30)]
+    words = licences.needed_words([pairs], 0.8)
+    without = [pair for pair in pairs if not set(pair.split()) & set(words)]
+    assert 2 * len(without) / (len(without) + len(pairs)) < 0.8
