@@ -46,6 +46,7 @@ def test_wrapped_licence_inside_a_longer_document(spark):
     rows = [(1, "\n\n".join(wrapped)), (2, "\r\n\r\n".join(wrapped)), (3, "\n#\n".join(wrapped).replace("\n", "\n# ")), (4, sentence)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.id, r.licence) for r in found} == {(1, "MIT"), (2, "MIT"), (3, "MIT"), (4, "GPL-3.0-only")}
+    assert all(r.similarity == 1 for r in found)
 
 
 def test_every_similar_passage_holds_a_needed_word():
@@ -53,3 +54,28 @@ def test_every_similar_passage_holds_a_needed_word():
     words = licences.needed_words([pairs], 0.8)
     without = [pair for pair in pairs if not set(pair.split()) & set(words)]
     assert 2 * len(without) / (len(without) + len(pairs)) < 0.8
+
+
+def test_standard_texts_and_file_headers(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public"
+        " License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any"
+        " later version.\n#\n# This program is distributed in the hope that it will be useful.\n\nimport os\n"
+    )
+    bsd = {name: text for name, text in licences.TEMPLATES if name.startswith("BSD") and "\n\n" in text}
+    isc = (
+        "Copyright 2020 Somebody\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or"
+        " without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all"
+        " copies.\n\nTHE SOFTWARE IS PROVIDED AS IS."
+    )
+    texts = {
+        "GPL-2.0-or-later": gpl.format(2),
+        "GPL-3.0-or-later": gpl.format(3),
+        "ISC": isc,
+        "Unlicense": "A tool.\n\nThis is free and unencumbered software released into the\npublic domain.\n\nMore.",
+        "Apache-2.0": "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS AND CONDITIONS",
+        "BSD-2-Clause": f"A tool.\n\n{bsd['BSD-2-Clause']}\n\n" + "More on the tool. " * 40,
+        "BSD-3-Clause": f"A tool.\n\n{bsd['BSD-3-Clause']}\n\n" + "More on the tool. " * 40,
+    }
+    found = licences.find_licences(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.id, r.licence) for r in found) == sorted((name, name) for name in texts)
