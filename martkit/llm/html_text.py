@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. The first pass labels each block on
 its own. Mark-up decides where it says what a block is: menus, forms, adverts, comments and the
 like are boilerplate, and where a page marks its article, the article is content and the rest is
-not. All other blocks are judged by link density, length and the density of stop words; short
+not. A form, or an element named like boilerplate, that encloses most of the page's content is part
+of the layout and decides nothing. All other blocks are judged by link density, length and the density of stop words; short
 ones stay undecided. The second pass gives undecided blocks the label of their nearest decided
 neighbours.
 """
@@ -11,7 +12,6 @@ neighbours.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -36,8 +36,8 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style template noscript textarea iframe svg object".split())
-#: Elements that hold no part of an article.
-ASIDE = frozenset("nav footer aside form button select dialog menu label fieldset".split())
+#: Elements that hold no part of an article. Forms are judged by what they enclose.
+ASIDE = frozenset("nav footer aside button select dialog menu label fieldset".split())
 #: Elements that do not end the block they stand in.
 INLINE = frozenset(
     """
@@ -49,10 +49,12 @@ INLINE = frozenset(
 LEAVES = frozenset("br hr p li dt dd tr td th option input meta link base col area source track embed".split())
 #: Words of a class, id or role that mark boilerplate.
 ASIDE_HINTS = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer"
+    r"(?i)(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
 )
+#: Boilerplate that can well be longer than the article.
+COMMENT_HINTS = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|disqus|related|respond)(?=$|[\s_-])")
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
@@ -62,6 +64,8 @@ WORD = re.compile(r"\w+")
 SHORT_CHARS = 70
 MAX_LINK_DENSITY = 0.3
 MIN_STOP_DENSITY = 0.2
+#: An element with more than this share of the page's content encloses it.
+ENCLOSING_SHARE = 0.7
 
 
 class Block(NamedTuple):
@@ -73,18 +77,75 @@ class Block(NamedTuple):
     heading: bool
 
 
-def page_blocks(html: str) -> Iterator[Block]:
+class Element(NamedTuple):
+    """An element that holds blocks; ``around`` is the index of the one it stands in.
+
+    ``aside`` says how sure it is that the element is boilerplate: "always", "comments" or "maybe" (a form
+    or a name), or "" where nothing says so.
+    """
+
+    name: str
+    around: int
+    aside: str
+
+
+def aside_by_name(attributes: str) -> str:
+    """What the class, id and role of an element say, as in ``Element.aside``."""
+    names = ["".join(m) for m in NAMES.findall(attributes)] if attributes else []
+    if not any(ASIDE_HINTS.search(name) for name in names):
+        return ""
+    return "comments" if any(COMMENT_HINTS.search(name) for name in names) else "maybe"
+
+
+def element_places(elements: list[Element], chars: list[int]) -> list[str]:
+    """The ``Block.place`` of text in each element; ``chars`` counts the text that stands directly in it."""
+    inside, marked = chars.copy(), [0] * len(elements)
+    for i in range(len(elements) - 1, 0, -1):
+        name, around, aside = elements[i]
+        if name in ("article", "main"):
+            marked[i] = inside[i]
+        if aside not in ("always", "comments"):
+            inside[around] += inside[i]
+            marked[around] += marked[i]
+    # Where the page marks its article, an element has to enclose that, not just much text.
+    content = marked if marked[0] else inside
+    places = [""]
+    for i, (name, around, aside) in enumerate(elements[1:], 1):
+        place = places[around]
+        encloses = aside == "maybe" and content[i] > ENCLOSING_SHARE * content[0]
+        if place == "aside" or aside and not encloses or name == "header" and place != "article":
+            places.append("aside")
+        else:
+            places.append("article" if name in ("article", "main") else place)
+    return places
+
+
+def settled_places(elements: list[Element], chars: list[int]) -> list[str]:
+    """``element_places``, without trust in names and forms that would leave no text of the page."""
+    places = element_places(elements, chars)
+    for doubtful in ("maybe", "comments"):
+        if any(count and place != "aside" for count, place in zip(chars, places)):
+            break
+        elements = [element._replace(aside="") if element.aside == doubtful else element for element in elements]
+        places = element_places(elements, chars)
+    return places
+
+
+def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in their order."""
-    open_elements: list[tuple[str, str]] = []  # name and place of the elements around the current text
+    elements = [Element("", 0, "")]
+    chars = [0]
+    open_elements = [0]  # indexes of the elements around the current text
+    found: list[tuple[Block, int]] = []
     pieces: list[str] = []
     link_chars, in_link, leaf_aside, heading = 0, False, False, False
     position = 0
 
-    def block() -> Iterator[Block]:
+    def end_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            place = "aside" if leaf_aside else open_elements[-1][1] if open_elements else ""
-            yield Block(text, link_chars, place, heading)
+            found.append((Block(text, link_chars, "aside" if leaf_aside else "", heading), open_elements[-1]))
+            chars[open_elements[-1]] += 0 if leaf_aside else max(0, len(text) - link_chars)
 
     while True:
         tag = MARKUP.search(html, position)
@@ -106,26 +167,30 @@ def page_blocks(html: str) -> Iterator[Block]:
             in_link = not closing
         if name in INLINE:
             continue
-        yield from block()
+        end_block()
         pieces, link_chars = [], 0
-        aside = bool(attributes) and any(ASIDE_HINTS.search("".join(m)) for m in NAMES.findall(attributes))
+        # The names of the whole page tell how it is laid out.
+        aside = "" if name in ("html", "body") else aside_by_name(attributes)
         if name in LEAVES:
-            leaf_aside, heading = aside and not closing, False
+            leaf_aside, heading = bool(aside) and not closing, False
             continue
         leaf_aside, heading = False, re.fullmatch("h[1-6]", name) is not None and not closing
         if closing:
             # Stray closing tags are ignored; a closing tag also ends what was left open inside.
-            if any(name == other for other, _ in open_elements):
-                while open_elements.pop()[0] != name:
+            if any(name == elements[i].name for i in open_elements):
+                while elements[open_elements.pop()].name != name:
                     pass
             continue
-        around = open_elements[-1][1] if open_elements else ""
-        if around == "aside" or name in ASIDE or aside or name == "header" and around != "article":
-            around = "aside"
-        elif name in ("article", "main"):
-            around = "article"
-        open_elements.append((name, around))
-    yield from block()
+        if name in ASIDE:
+            aside = "always"
+        elif name == "form":
+            aside = aside or "maybe"
+        elements.append(Element(name, open_elements[-1], aside))
+        chars.append(0)
+        open_elements.append(len(elements) - 1)
+    end_block()
+    places = settled_places(elements, chars)
+    return [block if block.place else block._replace(place=places[i]) for block, i in found]
 
 
 def first_labels(blocks: list[Block]) -> list[bool | None]:
@@ -170,7 +235,7 @@ def settled_labels(labels: list[bool | None], blocks: list[Block]) -> list[bool]
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page joined by spaces; empty for NULL, empty and text-free pages."""
-    blocks = list(page_blocks(html or ""))
+    blocks = page_blocks(html or "")
     kept = settled_labels(first_labels(blocks), blocks)
     return " ".join(block.text for block, content in zip(blocks, kept) if content)
 

@@ -24,6 +24,25 @@ PAGES = {
     "scripts and comments": (f"<script>if (a<b) '</p>'</script><!-- <p>no</p> --><style>p{{}}</style><p>{PROSE}", PROSE),
     "comments in the article": (f"<article><p>Text.</p><section class='reader comments'><p>{PROSE}</section></article>", "Text."),
     "form and aside": (f"<main><p>Text.<form><p>{PROSE}</form><aside>{PROSE}</aside><p>End.</main>", "Text. End."),
+    "layout named on the body": (f"<body class='no-sidebar comments'><p>{PROSE}</body>", PROSE),
+    "layout named around the page": (f"<div class='has-sidebar'><p>{PROSE}<div class=sidebar>{MORE}</div></div>", PROSE),
+    "article in an element named like boilerplate": (
+        f"<div>Site</div><div id=widget><div class=sidebar>{MORE}</div><article><p>{PROSE}</article></div>",
+        PROSE,
+    ),
+    "form around the page": (
+        f"<form id=form1><nav>Menu</nav><p>{PROSE}<p>{MORE}<div class=newsletter><form>Your address</form></div></form>",
+        f"{PROSE} {MORE}",
+    ),
+    "all text in elements named like boilerplate": (
+        f"<main><div class=x-widget><p>{PROSE}</div><div class=x-widget><p>{MORE}</div></main>",
+        f"{PROSE} {MORE}",
+    ),
+    "article in an element named for its comments": (f"<div class=comments><article><p>{PROSE}</article></div>", PROSE),
+    "related articles": (
+        f"<article><p>{PROSE}</article><div class=related><article>{MORE}</article><article>{MORE}</article></div>",
+        PROSE,
+    ),
     "cut off": ("<article><p>Text that en", "Text that en"),
     "unclosed script": ("<p>Text.<script>var a", "Text."),
     "plain text": ("just words", "just words"),
