@@ -5,7 +5,7 @@ its own. Mark-up decides where it says what a block is: menus, forms, adverts, c
 like are boilerplate, and where a page marks its article, the article is content and the rest is
 not. A form, or an element named like boilerplate, that encloses most of the page's content is part
 of the layout and decides nothing. All other blocks are judged by link density, length and the density of stop words; short
-ones stay undecided. The second pass gives undecided blocks the label of their nearest decided
+ones stay undecided. Stop words don't count where the page's language has none here. The second pass gives undecided blocks the label of their nearest decided
 neighbours.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from martkit.sources.files import read_table
 
-#: Common function words of English, German, French and Spanish.
+#: Common function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Danish, Norwegian, Swedish,
+#: Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian, Russian, Ukrainian and Greek.
 STOP_WORDS = frozenset(
     """
     a an and are as at be but by for from had has have he her his i in is it its not of on or our she
@@ -32,6 +33,26 @@ STOP_WORDS = frozenset(
     par pas plus pour qui que sa se ses son sont sur un une vous
     al como con del el ella en entre era es esta este fue la las lo los más mi muy no o para pero por
     que se sin sobre son su sus también un una y ya
+    ai alla anche che chi ci con da dal dalla dei del della delle di e gli ha hanno ho il in io lo ma nel nella non per
+    più questo questa si sono tra una uno
+    ao aos as com da das do dos ela ele em essa esse foi isso já mais mas na nas no nos não os ou pela pelo por são
+    seu sua também um uma
+    aan bij dat de die deze dit door een en er geen haar heb heeft het hij ik is maar met naar niet nog ook op te tot
+    uit van voor was wat we werd wij ze zich zijn
+    af att av de den der det ett för fra från har hun han ikke inte jag jeg kan med men og och om på sig som til till
+    var vi ved är
+    ale być była było był co czy dla do gdy i ich jak jako jest już ma na nie o od po pod przez przy się są tak tego
+    ten to tym w we z za ze że
+    aby ale byl byla bylo je jeho jsem jsme jsou k která které který na nebo o pro při s se si tak v ve z že
+    al ale au ca care ce cu de din este fi fost în la mai nu o pe pentru prin sau se sunt și un unei unui
+    a az azt csak de egy ez ezt hogy is már még meg mint nem s van volt és
+    ei että hän ja joka jos kuin kun mutta myös niin oli olivat on ovat se sen tai
+    ama bir bu çok da daha de en gibi için ile kadar ne o olan olarak sonra ve
+    adalah akan dan dari dengan di dia ini itu juga ke oleh pada tidak untuk yang
+    а без был была были было в во все для до его ее если же за и из или их к как когда мы на не но о он она они от по
+    при с со так также то у что чтобы это я
+    але був була було в він вона вони від для до з за зі й і його та також у це що як
+    από για δεν είναι η θα και κατά με να ο οι που σε στη στην στο στον τα την της τη το του τους των τον ως
     """.split()
 )
 #: Elements whose content is never text of the page.
@@ -60,6 +81,8 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 WORD = re.compile(r"\w+")
+#: Letters of scripts beyond Latin, Greek and Cyrillic, whose languages have no stop words here.
+FAR_LETTERS = re.compile(r"[^\W\d_\u0000-\u052f\u1e00-\u1fff]")
 
 SHORT_CHARS = 70
 MAX_LINK_DENSITY = 0.3
@@ -197,18 +220,25 @@ def first_labels(blocks: list[Block]) -> list[bool | None]:
     """Whether each block is content, judged on its own; None where that can't be told."""
     marked = any(block.place == "article" for block in blocks)
     labels: list[bool | None] = []
-    for block in blocks:
+    sparse = []  # long blocks with few stop words
+    for i, block in enumerate(blocks):
         if block.place == "aside" or marked:
             labels.append(block.place == "article")
-            continue
-        words = WORD.findall(block.text.lower())
-        stop_density = sum(word in STOP_WORDS for word in words) / max(1, len(words))
-        if block.link_chars > MAX_LINK_DENSITY * len(block.text):
+        elif block.link_chars > MAX_LINK_DENSITY * len(block.text):
             labels.append(False)
         elif len(block.text) < SHORT_CHARS or block.heading:
             labels.append(None)
         else:
-            labels.append(stop_density >= MIN_STOP_DENSITY)
+            words = WORD.findall(block.text.lower())
+            labels.append(sum(word in STOP_WORDS for word in words) >= MIN_STOP_DENSITY * max(1, len(words)))
+            if not labels[-1]:
+                sparse.append(i)
+    # A page with more text without stop words than with them is in a language that has none here; the rest can be a
+    # notice in another language.
+    known = sum(len(block.text) for block, label in zip(blocks, labels) if label) >= sum(len(blocks[i].text) for i in sparse)
+    for i in sparse:
+        text = blocks[i].text
+        labels[i] = not known or 2 * len(FAR_LETTERS.findall(text)) > len(text)
     return labels
 
 

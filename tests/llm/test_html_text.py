@@ -50,6 +50,28 @@ PAGES = {
     "empty": ("", ""),
 }
 
+#: Invented sentences in further languages, the last ones without known stop words.
+LANGUAGES = {
+    "Italian": "La strada era lunga, ma la vista delle colline era più bella di quanto si potesse sperare in una settimana di pioggia.",
+    "Polish": "Droga była długa, ale widok na wzgórza był piękniejszy, niż ktokolwiek z nas się spodziewał w tym tygodniu.",
+    "Russian": "Дорога была длинной, но вид на холмы был красивее, чем мы могли надеяться в эту неделю, и мы не жалели о том.",
+    "Chinese": "这条路很长，但是山上的风景比我们所希望的还要美丽。" * 4,
+    "Swahili": "Barabara ilikuwa ndefu lakini mandhari ya milima ilikuwa nzuri kuliko tulivyotarajia wiki hiyo yenye mvua nyingi.",
+}
+
+
+@pytest.mark.parametrize("language", LANGUAGES)
+def test_page_without_marked_article_in_another_language(language):
+    text = LANGUAGES[language]
+    links = "".join(f"<a href={i}>{text}</a> " for i in range(3))
+    assert main_text(f"<h1>A</h1><p>{text}</p><p>B</p><p>{text}</p><div>{links}</div>") == f"A {text} B {text}"
+
+
+@pytest.mark.parametrize("language", ["Chinese", "Swahili"])
+def test_english_notice_on_a_page_in_another_language(language):
+    text = LANGUAGES[language]
+    assert main_text(f"<p>{text}</p><p>{text}</p><p>{PROSE}</p>") == f"{text} {text} {PROSE}"
+
 
 @pytest.mark.parametrize("name", PAGES)
 def test_page(name):
