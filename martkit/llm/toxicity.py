@@ -7,7 +7,7 @@ layer weighs those responses. A few offensive words therefore count as much in a
 in a short one. Numpy fits the network on a bounded labelled sample.
 
 The score never sees a document's language. Languages differ in how well they separate, though,
-so each gets its own decision threshold, set on sample rows that the fit has not used.
+so each gets its own decision threshold, set on all labelled rows that the fit has not used.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from martkit.llm.sampling import held_out, labelled_sample
 from martkit.llm.wordhash import ALPHANUMERIC, hash_words, text_blocks
@@ -34,10 +34,14 @@ EPOCHS = 4
 RATE = 0.1
 #: Labelled documents of each class in the sample.
 ROWS_PER_CLASS = 3000
-#: Every fifth document of the sample sets thresholds instead of weights.
+#: Every fifth document of the sample sets thresholds instead of weights, so that small label sets have some for both.
 CALIBRATION_SHARE = 5
 #: The share of clean documents that a language's threshold may let through as toxic.
 FALSE_ALARMS = 0.01
+#: With fewer clean texts, a single wrong label could decide a threshold.
+LEAST_TEXTS = 100
+#: Ranks of the thresholds are right to one part in so many.
+RANK_ACCURACY = 10_000
 
 
 class ToxicityModel(NamedTuple):
@@ -152,10 +156,16 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     return model._replace(bias=bias)
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: pd.Series) -> dict[str, float]:
-    """For each language the smallest threshold that at most ``FALSE_ALARMS`` of its clean texts reach, 0.3 at least."""
-    clean = pd.Series(scores)[labels == 0].groupby(languages[labels == 0])
-    return {name: max(0.3, float(np.nextafter(own.quantile(1 - FALSE_ALARMS, "higher"), 1))) for name, own in clean}
+def language_thresholds(clean: DataFrame) -> dict[str | None, float]:
+    """For each language the smallest threshold that at most ``FALSE_ALARMS`` of its clean texts reach, 0.3 at least.
+
+    ``clean`` has the ``lang`` and ``score`` of clean texts. The key None has the threshold over all
+    languages, for those with fewer than ``LEAST_TEXTS`` texts; they have no key of their own.
+    """
+    reached = F.percentile_approx("score", 1 - FALSE_ALARMS, RANK_ACCURACY).alias("reached")
+    groups = clean.rollup("lang").agg(F.grouping("lang").alias("total"), F.count("score").alias("texts"), reached)
+    rows = groups.where((F.col("texts") >= LEAST_TEXTS) & (F.col("lang").isNotNull() | (F.col("total") == 1))).collect()
+    return {row.lang: max(0.3, float(np.nextafter(row.reached, 2))) for row in rows}
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -168,24 +178,28 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def is_toxic(score: Column, language: Column, thresholds: dict[str, float]) -> Column:
-    """Whether a score reaches the threshold of its language; 0.3 holds for languages without one."""
-    limit = F.lit(0.3)
+def is_toxic(score: Column, language: Column, thresholds: dict[str | None, float]) -> Column:
+    """Whether a score reaches the threshold of its language, or that of None, or 0.3 if there is neither."""
+    limit = F.lit(thresholds.get(None, 0.3))
     for name, threshold in thresholds.items():
-        limit = F.when(language == name, threshold).otherwise(limit)
+        if name is not None:
+            limit = F.when(language == name, threshold).otherwise(limit)
     return score >= limit
 
 
 def fit_on_labels(
     documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS
-) -> tuple[ToxicityModel, dict[str, float]]:
-    """A model and its language thresholds from a bounded sample of ``labels.toxic``."""
-    sample, _ = labelled_sample(documents, labels, "toxic", rows_per_class, ("lang",))
-    calibrates = sample.index % CALIBRATION_SHARE == 0
-    used, rest = sample[~calibrates], sample[calibrates].reset_index(drop=True)
+) -> tuple[ToxicityModel, dict[str | None, float]]:
+    """A model from a bounded sample of ``labels.toxic``, and language thresholds from all other labelled rows."""
+    sample, _ = labelled_sample(documents, labels, "toxic", rows_per_class)
+    used = sample[sample.index % CALIBRATION_SHARE != 0]
     model = fit(used["text"].tolist(), used["label"].to_numpy())
-    scores = predict(model, pa.array(rest["text"], pa.large_string()))
-    return model, language_thresholds(scores, rest["label"].to_numpy(), rest["lang"])
+    id_type = StructType([StructField("doc_id", labels.schema["doc_id"].dataType)])
+    fitted = documents.sparkSession.createDataFrame([(doc,) for doc in used["doc_id"].unique().tolist()], id_type)
+    clean = labels.where(F.col("toxic") == 0).select("doc_id").join(F.broadcast(fitted), "doc_id", "left_anti").distinct()
+    # Scores are joined rather than texts, which are much larger.
+    scored = documents.select("doc_id", "lang", toxicity_score(F.col("text"), model).alias("score"))
+    return model, language_thresholds(scored.join(clean, "doc_id"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -73,8 +72,29 @@ def test_labelled_sample_is_bounded_and_balanced(spark):
     assert sample.equals(again)
 
 
-def test_language_thresholds_limit_false_alarms():
+def test_language_thresholds_limit_false_alarms(spark):
     scores = np.concatenate([np.linspace(0, 1, 101), np.linspace(0, 0.2, 101)])
-    languages = pd.Series(["xx"] * 101 + ["yy"] * 101)
-    limits = toxicity.language_thresholds(scores, np.zeros(202), languages)
+    languages = ["xx"] * 101 + ["yy"] * 101
+    limits = toxicity.language_thresholds(spark.createDataFrame(list(zip(languages, scores.tolist())), "lang string, score double"))
     assert limits["xx"] > 0.98 and limits["yy"] == 0.3
+
+
+def test_one_wrong_label_does_not_set_a_threshold(spark):
+    rows = [("xx", 0.1)] * 500 + [("yy", 0.1)] * 20 + [("yy", 0.99), (None, 0.1)]
+    scores = spark.createDataFrame(rows, "lang string, score double")
+    limits = toxicity.language_thresholds(scores)
+    assert limits == {"xx": 0.3, None: 0.3}
+    assert scores.where(toxicity.is_toxic(F.col("score"), F.col("lang"), limits)).count() == 1
+    assert toxicity.language_thresholds(scores.limit(0)) == {}
+
+
+def test_thresholds_use_labels_outside_the_fitting_sample(spark):
+    texts, _, toxic = made_up_texts(1500, 6)
+    # In one language a tenth of the toxic texts counts as clean, which a small sample hardly shows.
+    rows = [(i, text, "yy" if i % 4 == 0 else "xx", int(bad and i % 40 != 0)) for i, (text, bad) in enumerate(zip(texts, toxic))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model, limits = toxicity.fit_on_labels(table.drop("toxic"), table.select("doc_id", "toxic"), 20)
+    scores = toxicity.predict(model, pa.array(texts))
+    for language in ("xx", "yy"):
+        clean = np.array([lang == language and not label for _, _, lang, label in rows])
+        assert np.mean(scores[clean] >= limits[language]) < 0.02
