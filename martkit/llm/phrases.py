@@ -61,7 +61,8 @@ def _hashes(values: pa.Array, key: str) -> np.ndarray:
 def word_blocks(texts: pa.Array, languages: pa.Array, key: str) -> Iterator[WordBlock]:
     """Cut texts into lower-cased (A-Z) words with ids that depend on the language."""
     coded = languages.dictionary_encode()
-    language_ids = _hashes(coded.dictionary, key)[coded.indices.to_numpy()]
+    # Mixed, so that a word that is also a language's name stays apart from that language's words.
+    language_ids = mixed(_hashes(coded.dictionary, key))[coded.indices.to_numpy()]
     for first, content, offsets in text_blocks(texts):
         content = LOWER[content]
         found = hash_words(content, offsets, WORD_BYTES)

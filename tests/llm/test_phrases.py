@@ -52,7 +52,7 @@ def made_up_rows(count: int) -> list[tuple[str | None, str | None]]:
         parts = [source.choice([*source.choices(words, weights=range(len(words), 0, -1), k=3), *fixed]) for _ in range(12)]
         text = "".join(part + source.choice([" ", " ", " ", "  ", "\t", ", ", "\n", "! "]) for part in parts)
         rows.append((text, source.choice(["en", "en", "en", "de", None])))
-    return rows + [(None, "en"), ("", None), (" \n.", "fr"), ("alone", "fr")]
+    return rows + [(None, "en"), ("", None), (" \n.", "fr"), ("alone", "fr"), ("en de", "de"), ("en de", "en")]
 
 
 @pytest.mark.parametrize("max_words", [2, 3, 4])
