@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm.wordhash import NOT_SPACE, hash_words, text_blocks
+from martkit.llm.wordhash import NOT_SPACE, text_blocks
 from martkit.session import fresh_path
 from martkit.sources.files import read_table
 
@@ -41,6 +41,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 16
 MAGIC = b"TOKPACK1"
+#: Where one of the stops follows an ASCII letter, tokens end as they do at white space.
+LETTERS = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
+STOPS = np.isin(np.arange(256), [*b".,;:!?"])
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
@@ -153,8 +156,8 @@ def file_system(path: str) -> tuple[FileSystem, str]:
 class WordTokenizer:
     """Encode texts with a tokenizer that treats white space as a mere separator.
 
-    Such a tokenizer encodes the words between white space independently of each other, so every
-    distinct word is encoded once and remembered. Each text's ids are followed by ``end_id``.
+    Such a tokenizer encodes the words between white space, and the stops that follow a word,
+    independently of each other, so every distinct one is encoded once and remembered. Each text's ids are followed by ``end_id``.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -179,18 +182,25 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, lengths)`` for blocks of texts."""
         for _, content, offsets in text_blocks(texts):
-            found = hash_words(content, offsets, NOT_SPACE)
-            ends = np.concatenate([[0], np.cumsum(found.stops - found.starts)])
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(content[NOT_SPACE[content]])]
-            words = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, buffers).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
+            inside = NOT_SPACE[content]
+            first = inside.copy()
+            first[1:] &= ~inside[:-1] | (LETTERS[content[:-1]] & STOPS[content[1:]])
+            heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+            first[heads] = inside[heads]
+            places = np.flatnonzero(first)
+            # Without the white space, each word reaches to the start of the next.
+            starts = np.append((np.cumsum(inside) - inside)[places], np.count_nonzero(inside))
+            buffers = [None, pa.py_buffer(starts), pa.py_buffer(content[inside])]
+            words = pa.Array.from_buffers(pa.large_string(), len(places), buffers).dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.places) + len(distinct) > REMEMBERED_WORDS:
                 self.forget()
-            unknown = [word for word in distinct if word not in self.places]
-            if unknown:
-                self.learn(unknown)
-            known = np.array([self.places[word] for word in distinct], dtype=np.int64)[words.indices.to_numpy()]
-            last = found.bounds[1:]
+            known = list(map(self.places.get, distinct))
+            if None in known:
+                self.learn([word for word, place in zip(distinct, known) if place is None])
+                known = list(map(self.places.get, distinct))
+            known = np.array(known, dtype=np.int64)[words.indices.to_numpy()]
+            last = np.searchsorted(places, offsets[1:])
             starts = np.insert(self.ends[known], last, 0)
             sizes = np.insert(self.ends[known + 1] - self.ends[known], last, 1)
             until = np.concatenate([[0], np.cumsum(sizes)])

@@ -38,8 +38,8 @@ def test_packed_ids_come_back(bits):
 def test_words_encode_as_whole_texts(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 500)
     source = random.Random(2)
-    texts = ["", None, " ", "It's one text", "a ́b é 하 ᅡ", "<|endoftext|> <|ENDOFTEXT|>x", "ΑΣ ΑΣ"]
-    for letters in ("ab AB.,'s 12\n\t", "éÉ漢 😀́e", "the and <|>endoftext "):
+    texts = ["End. a.b,c;'d x…. e,.́", "", None, " ", "It's one text", "a ́b é 하 ᅡ", "<|endoftext|> <|ENDOFTEXT|>x", "ΑΣ ΑΣ"]
+    for letters in ("ab.,:;!?…'́ ", "ab AB.,'s 12\n\t", "éÉ漢 😀́e", "the and <|>endoftext "):
         texts += ["".join(source.choices(letters, k=source.randrange(1, 80))) for _ in range(300)]
     blocks = list(token_files.WordTokenizer(tokenizer_path(), 1).encode(pa.array(texts)))
     ids = np.concatenate([ids for ids, _ in blocks])
