@@ -179,14 +179,16 @@ def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
     return encode(text)
 
 
-def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
-    """The text of token ids. It equals the encoded text, but that a U+2581 in it comes back as a space."""
-    content = np.frombuffer(b"".join(vocabulary.contents), dtype=np.uint8)
-    sizes = np.array([len(piece) for piece in vocabulary.contents])
-    places = np.cumsum(sizes) - sizes
+class TokenDecoder:
+    """Texts of token ids."""
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
+    def __init__(self, vocabulary: Vocabulary):
+        self.content = np.frombuffer(b"".join(vocabulary.contents), dtype=np.uint8)
+        self.sizes = np.array([len(piece) for piece in vocabulary.contents])
+        self.places = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        content, sizes, places = self.content, self.sizes, self.places
         ends, values = rows.offsets.to_numpy(), rows.values.to_numpy()
         texts, row = [], 0
         while row < len(rows):
@@ -200,9 +202,31 @@ def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
             row = stop
         return pa.array(texts, pa.string())
 
+
+def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
+    """The text of token ids. It equals the encoded text, but that a U+2581 in it comes back as a space."""
+    decoder = TokenDecoder(vocabulary)
+
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return decoder.decode(rows)
+
     return decode(tokens)
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """Each text's ``tokens`` and whether decoding them gives the text back (``restored``), encoded once for both."""
+    encoder, decoder = WordEncoder(vocabulary), TokenDecoder(vocabulary)
+
+    @F.arrow_udf("tokens array<int>, restored boolean")
+    def convert(texts: pa.Array) -> pa.Array:
+        tokens = encoder.encode(texts)
+        plain = pc.replace_substring(texts.fill_null(""), MARK, " ")
+        return pa.StructArray.from_arrays([tokens, pc.equal(decoder.decode(tokens), plain)], ["tokens", "restored"])
+
+    return convert(text)
+
+
 @lru_cache(maxsize=4)
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """The vocabulary of a model file, by default ``MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
@@ -213,11 +237,5 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, their number, and whether decoding them gives the text back."""
     vocabulary = load_vocabulary()
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = documents.withColumn("tokens", encode_text(F.col("text"), vocabulary))
-    plain = F.replace(F.coalesce("text", F.lit("")), F.lit(MARK), F.lit(" "))
-    return encoded.select(
-        "doc_id",
-        F.size("tokens").cast("bigint").alias("n_tokens"),
-        "tokens",
-        (decode_tokens(F.col("tokens"), vocabulary) == plain).alias("restored"),
-    )
+    encoded = documents.select("doc_id", round_trip(F.col("text"), vocabulary).alias("found"))
+    return encoded.select("doc_id", F.size("found.tokens").cast("bigint").alias("n_tokens"), "found.tokens", "found.restored")

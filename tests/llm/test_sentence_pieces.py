@@ -43,3 +43,13 @@ def test_odd_rows_round_trip(spark):
         assert row.decoded == (row.text or "").replace("▁", " ")
         assert (row.ids == []) == (not row.text)
     assert tokens.limit(0).count() == 0
+
+
+def test_texts_are_encoded_once_for_tokens_and_round_trip(spark):
+    vocabulary = sentence_pieces.load_vocabulary()
+    documents = odd_documents(spark)
+    found = documents.select("text", sentence_pieces.round_trip(F.col("text"), vocabulary).alias("found"))
+    result = found.select("text", F.size("found.tokens").alias("n"), "found.tokens", "found.restored")
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("convert(") == 1
+    for row in result.collect():
+        assert row.restored and row.tokens == library().encode(row.text or "") and row.n == len(row.tokens)
