@@ -72,7 +72,7 @@ def write_archive(resolved: DataFrame, path: str) -> None:
         F.lit(f"WARC/1.1{END}WARC-Archive-ID: <{archive}>{END}"),
         _field("WARC-Type", F.when(original, "response").otherwise("revisit")),
         _field("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
-        _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Page-ID", F.col("page_id")),
         _field("WARC-Refers-To-Page-ID", F.col("refers_to")),
@@ -92,16 +92,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     records gives no rows.
     """
     start = spark.read.text(path, lineSep=END).where(F.col("value").startswith("WARC-Archive-ID: ")).first()
-    if start is None:
-        separator = END * 2
-    else:
-        separator = f"{END * 2}WARC/1.1{END}{start.value}{END}"
-    raw = spark.read.text(path, lineSep=separator)
-    # The first record of a file keeps its opening lines, the last one the closing line ends.
-    opening = f"WARC/1.1{END}{start.value if start else ''}{END}"
-    value = F.when(F.col("value").startswith(opening), F.substring("value", len(opening) + 1, 2**31 - 1)).otherwise(F.col("value"))
+    # Every record starts with the separator and ends with two line ends, whatever the page ends with.
+    separator = f"WARC/1.1{END}{start.value if start else ''}{END}"
+    records = spark.read.text(path, lineSep=separator).where("value != ''").withColumnRenamed("value", "record")
     split = F.instr("record", END * 2)
-    parts = raw.select(value.alias("record")).select(
+    parts = records.select(
         F.concat(F.lit(END), F.substring("record", F.lit(1), split + 1)).alias("header"),
         F.substring("record", split + 4, F.lit(2**31 - 1)).alias("rest"),
     )
@@ -111,10 +106,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return F.when(F.col("header").contains(f"{END}{name}: "), line)
 
     length = field("Content-Length").cast("bigint")
-    excess = F.octet_length("rest") - length
-    # Only a file's last record may have the line ends that close it.
-    whole = (excess == 0) | ((excess == 4) & F.col("rest").endswith(END * 2))
-    block = F.when(whole, F.expr("CASE WHEN octet_length(rest) > length THEN left(rest, char_length(rest) - 4) ELSE rest END"))
+    whole = (F.octet_length("rest") - length == 4) & F.col("rest").endswith(END * 2)
+    block = F.when(whole, F.expr("left(rest, char_length(rest) - 4)"))
     checked = parts.withColumn("length", length).withColumn(
         "block", F.coalesce(block, F.raise_error(F.lit("a WARC record is cut short or damaged")).cast("string"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import warc
 
@@ -62,3 +63,12 @@ def test_empty_table(spark, pages, scratch_dir):
     path = f"{scratch_dir}/archive"
     warc.write_archive(warc.resolve_payloads(pages.limit(0)), path)
     assert warc.restore_pages(warc.read_archive(spark, path)).count() == 0
+
+
+def test_pages_that_end_in_line_breaks_come_back(spark, scratch_dir):
+    """Whatever part of a record a reading buffer ends in."""
+    pages = spark.range(0, 50_000, 1, 2).selectExpr("id AS page_id", "'u' AS url", "concat('page ', id, repeat('x', id % 97), '\r\n') AS html")
+    warc.write_archive(warc.resolve_payloads(pages), f"{scratch_dir}/archive")
+    found = warc.read_archive(spark, f"{scratch_dir}/archive").select(F.col("page_id").cast("long"), "payload")
+    assert found.count() == 50_000
+    assert found.exceptAll(pages.select("page_id", "html")).isEmpty()
