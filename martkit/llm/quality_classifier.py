@@ -11,6 +11,7 @@ through one number. Scoring therefore looks up and averages single numbers, over
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.sampling import held_out, labelled_sample
+from martkit.llm.sampling import class_share, held_out, labelled_rows
 from martkit.llm.wordhash import CASED, NOT_SPACE, hash_words, span_hashes, text_blocks
 from martkit.sources.files import read_table
 
@@ -45,7 +46,11 @@ def _features(texts: pa.Array):
     shift = np.uint64(64 - BUCKET_BITS)
     for _, content, offsets in text_blocks(texts):
         words = hash_words(content, offsets, NOT_SPACE, CASED)
-        starts = np.arange(max(0, len(content) - GRAM + 1))
+        whole = np.ones(max(0, len(content) - GRAM + 1), dtype=bool)
+        # Byte runs that would reach into the next text are none.
+        across = (offsets[1:-1, None] - np.arange(1, GRAM)).reshape(-1)
+        whole[across[(across >= 0) & (across < len(whole))]] = False
+        starts = np.flatnonzero(whole)
         grams = span_hashes(words.sums, starts, starts + GRAM)
         # Words and byte runs in the order of their first byte keep the features of a text together.
         tokens = words.hashes.copy()
@@ -116,9 +121,20 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> QualityModel:
-    """Fit a model on a bounded sample of ``labels.quality``."""
-    sample, share = labelled_sample(documents, labels, "quality", rows_per_class)
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(), share)
+    """Fit a model on a bounded sample of ``labels.quality``, in one task that holds the sample."""
+    share = class_share(labels, "quality")
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if len(batch)]
+        if held:
+            # Sorted, because the order in which rows arrive may differ between runs.
+            sample = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in ("doc_id", "label", "text")])
+            model = fit(sample.column("text").to_pylist(), sample.column("label").to_numpy(), share)
+            yield pa.RecordBatch.from_pylist([{"weights": model.weights.astype(np.float32).tobytes(), "bias": model.bias}])
+
+    sample = labelled_rows(documents, labels, "quality", rows_per_class).repartition(1)
+    fitted = sample.mapInArrow(fit_sample, "weights binary, bias double").first()
+    return QualityModel(np.frombuffer(fitted.weights, dtype=np.float32), fitted.bias) if fitted else fit([], np.zeros(0), share)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

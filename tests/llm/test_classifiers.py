@@ -98,3 +98,17 @@ def test_thresholds_use_labels_outside_the_fitting_sample(spark):
     for language in ("xx", "yy"):
         clean = np.array([lang == language and not label for _, _, lang, label in rows])
         assert np.mean(scores[clean] >= limits[language]) < 0.02
+
+
+def test_scores_depend_on_their_own_text_only(spark):
+    texts, good, toxic = made_up_texts(300, 5)
+    texts += ["", "a", "ab", "abc", "é"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    quality = quality_classifier.quality_score(F.col("text"), quality_classifier.fit(texts[:300], good))
+    toxicity_ = toxicity.toxicity_score(F.col("text"), toxicity.fit(texts[:300], toxic))
+    together = rows.coalesce(1).select("id", quality.alias("q"), toxicity_.alias("t")).collect()
+    turned = rows.repartition(1, "text").orderBy(F.desc("id")).coalesce(1).select("id", quality.alias("q"), toxicity_.alias("t"))
+    alone = {row.id: row for row in turned.collect()}
+    for row in together:
+        assert row.q == pytest.approx(alone[row.id].q, abs=1e-9)
+        assert row.t == pytest.approx(alone[row.id].t, abs=1e-5)
