@@ -33,14 +33,12 @@ WORD_BYTES = ~(BREAKS | np.isin(np.arange(256), [32, 9]))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-#: Leading bits of a mixed phrase that a filter keeps as positions.
-QUOTIENT_BITS = 24
 #: Phrases that a task counts in one filter, and the most that one merging group should receive.
-FILTER_ENTRIES = 1 << 22
+FILTER_ENTRIES = 1 << 20
 #: Bits of the tables that tell which phrases may be frequent, and of the parts they are built in.
 TABLE_BITS, PART_BITS = 26, 19
 #: Different words that a task holds before it passes their counts on.
-PENDING_WORDS = 1_000_000
+PENDING_WORDS = 250_000
 ID_KEYS = ("collocation-ids0", "collocation-ids1", "collocation-ids2", "collocation-ids3")
 
 
@@ -55,7 +53,7 @@ class WordBlock(NamedTuple):
 
 
 def _hashes(values: pa.Array, key: str) -> np.ndarray:
-    return pd.util.hash_array(np.array(values.to_pylist(), dtype=object), hash_key=key, categorize=False)
+    return pd.util.hash_array(values.to_numpy(zero_copy_only=False), hash_key=key, categorize=False)
 
 
 def word_blocks(texts: pa.Array, languages: pa.Array, key: str) -> Iterator[WordBlock]:
@@ -143,16 +141,22 @@ def tally(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarra
     return [column[starts] for column in ordered], np.add.reduceat(counts[order], starts)
 
 
+def quotient_bits(bucket_bits: int) -> int:
+    """How many leading bits of a mixed phrase a filter keeps as positions: whole bytes, beyond those of its bucket."""
+    return 8 * (bucket_bits // 8 + 1)
+
+
 def pack_filter(columns: list[np.ndarray], counts: np.ndarray, bucket: int, bucket_bits: int) -> dict[str, bytes]:
     """Store sorted entries whose first column starts with the bits of ``bucket``.
 
     ``quotients`` holds a 1 for every entry and a 0 after the entries of every quotient.
     """
-    span = QUOTIENT_BITS - bucket_bits
-    quotients = (columns[0] >> np.uint64(64 - QUOTIENT_BITS)).astype(np.int64) - (bucket << span)
+    leading = quotient_bits(bucket_bits)
+    span = leading - bucket_bits
+    quotients = (columns[0] >> np.uint64(64 - leading)).astype(np.int64) - (bucket << span)
     marks = np.zeros(len(counts) + (1 << span), dtype=np.uint8)
     marks[quotients + np.arange(len(counts))] = 1
-    remainder = columns[0].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : (64 - QUOTIENT_BITS) // 8]
+    remainder = columns[0].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : (64 - leading) // 8]
     width = np.min_scalar_type(counts.max())
     return {
         "quotients": np.packbits(marks).tobytes(),
@@ -164,12 +168,13 @@ def pack_filter(columns: list[np.ndarray], counts: np.ndarray, bucket: int, buck
 
 def unpack_filter(stored: dict[str, bytes], bucket: int, bucket_bits: int, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The columns and counts that ``pack_filter`` stored; phrases have ``size`` words."""
+    leading = quotient_bits(bucket_bits)
     places = np.flatnonzero(np.unpackbits(np.frombuffer(stored["quotients"], dtype=np.uint8)))
-    quotients = places - np.arange(len(places)) + (bucket << (QUOTIENT_BITS - bucket_bits))
+    quotients = places - np.arange(len(places)) + (bucket << (leading - bucket_bits))
     first = np.zeros((len(places), 8), dtype=np.uint8)
-    kept = (64 - QUOTIENT_BITS) // 8
+    kept = (64 - leading) // 8
     first[:, :kept] = np.frombuffer(stored["remainders"], dtype=np.uint8).reshape(-1, kept)
-    columns = [first.reshape(-1).view("<u8") | quotients.astype(np.uint64) << np.uint64(64 - QUOTIENT_BITS)]
+    columns = [first.reshape(-1).view("<u8") | quotients.astype(np.uint64) << np.uint64(64 - leading)]
     columns += list(np.frombuffer(stored["others"], dtype=np.uint64).reshape(size - 1, len(places)))
     counts = np.frombuffer(stored["counts"], dtype=f"u{len(stored['counts']) // len(places)}").astype(np.int64)
     return columns, counts
@@ -221,6 +226,7 @@ def count_phrases(documents: DataFrame, size: int, table: np.ndarray, key: str,
 
     def filters(pending: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         ids = [np.concatenate(column) for column in zip(*pending)]
+        pending.clear()
         if not len(ids[0]):
             return
         columns, counts = tally([mixed_first(ids), *ids[1:]], np.ones(len(ids[0]), dtype=np.int64))
@@ -240,7 +246,7 @@ def count_phrases(documents: DataFrame, size: int, table: np.ndarray, key: str,
                 entries += len(pending[-1][0])
                 if entries > FILTER_ENTRIES:
                     yield from filters(pending)
-                    pending, entries = [], 0
+                    entries = 0
         if pending:
             yield from filters(pending)
 
@@ -324,7 +330,7 @@ def collocations(
     totals = vocabulary.groupBy("lang").agg(F.sum("f").alias("n"))
     words = vocabulary.agg(F.sum("f")).first()[0] or 0
     groups = max(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), words // FILTER_ENTRIES)
-    bucket_bits = min(QUOTIENT_BITS, groups.bit_length())
+    bucket_bits = groups.bit_length()
     levels = {1: vocabulary.where(F.col("f") >= min_count)}
     for size in range(2, max_words + 1):
         table = bit_table(levels[size - 1], size - 1)
