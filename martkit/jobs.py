@@ -27,6 +27,7 @@ from martkit.plans import (
     profiles,
     sessions,
     sql_transform,
+    user_levels,
     user_loads,
 )
 from martkit.session import build_session
@@ -116,6 +117,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trips_monthly_backfill": bike_loads.trips_monthly_backfill,
     "user_churn_model": churn.user_churn_model,
     "user_count": listening.user_count,
+    "user_level_history": user_levels.user_level_history,
     "validate_arrivals_model": arrivals_jobs.validate_arrivals_model,
     "younger_riders": bikes.younger_riders,
     "youngest_rider": bikes.youngest_rider,

@@ -9,10 +9,9 @@ Load modes:
 * ``load_last_wins``   - each key keeps its last written values
 * ``load_interval``    - replace only the partitions (e.g. months) present in the batch
 
-A load whose result reads the target table first materialises the result in the
-session's checkpoint folder, then overwrites the target. Spark cannot overwrite a path its
-own plan is reading, and a failure while computing the result happens before the target is
-touched, so the stored table stays intact. Single writer per table is assumed.
+All but ``load_interval`` keep their tables in versions (see ``operators.stored``): a load may read
+the table it replaces, and one that fails at any point leaves the stored rows as they were.
+Single writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -24,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from martkit.operators import stored
 from martkit.operators.relational import pick_per_key
-from martkit.session import cut_lineage
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    if stored.latest_version(spark, path):
+        return True
     try:
         spark.read.parquet(path).schema
         return True
@@ -37,6 +38,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A table stored in versions or as plain Parquet; ``schema`` declares the columns of the latter."""
+    version = stored.latest_version(spark, path)
+    if version:
+        return stored.read_version(spark, path, version)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -93,30 +98,22 @@ def _aligned(batch: DataFrame, target_schema: StructType) -> DataFrame:
     )
 
 
-def replace_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), reads_target: bool = True
-) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
-
-    When ``df`` may read the target, it is materialised in the checkpoint folder first.
-    """
-    spark = df.sparkSession
-    out = cut_lineage(df) if reads_target else df
-    if partition_by:
-        write_partitioned(out, path, partition_by)
-    else:
-        write_parquet(out, path)
-    return read_stored(spark, path, df.schema)
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, which may read it, and return the stored table."""
+    return stored.replace_rows(df, path, partition_by)
 
 
 def load_append(batch: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append a batch by column position, with no duplicate check."""
-    spark = batch.sparkSession
-    rows = _aligned(batch, read_stored(spark, path).schema) if table_exists(spark, path) else batch
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    version = stored.latest_version(batch.sparkSession, path)
+    if version:
+        stored.append_rows(_aligned(batch, version.schema), path)
+    elif table_exists(batch.sparkSession, path):
+        rows = _aligned(batch, read_stored(batch.sparkSession, path).schema)
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.mode("append").parquet(path)
+    else:
+        stored.replace_rows(batch, path, partition_by)
 
 
 def load_replace(batch: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

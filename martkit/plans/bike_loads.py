@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martkit.operators import loads
+from martkit.operators import loads, stored
 from martkit.operators.quality import DataQualityError
 from martkit.session import fresh_path
 from martkit.sources.files import month_starts, read_table, scan_delimited_skipping
@@ -123,30 +123,24 @@ def load_trip_months(trips: DataFrame, path: str, first: date, last: date) -> No
     """Replace the stored months ``first``..``last`` (by start time) with the input trips
     of those months, repeats kept; other months stay as they are.
 
-    The month range is a filter on ``start_time`` that reaches the scan, and the write
-    overwrites only the (year, month) partitions present in the batch. Only if a stored month of
-    the range has no input trips any more is the table written anew without it.
+    The month range is a filter on ``start_time`` that reaches the scan. Only the (year, month)
+    partitions of the range are replaced; a month that has no input trips any more is emptied.
     """
     months = month_starts(first, last)
     low = F.lit(months[0]).cast("timestamp_ntz")
     after = months[-1]
     end = date(after.year + (after.month == 12), after.month % 12 + 1, 1)
     batch = trips.where((F.col("start_time") >= low) & (F.col("start_time") < F.lit(end).cast("timestamp_ntz")))
-    batch = trips_with_month(batch)
-    spark, parts = trips.sparkSession, ["year", "month"]
-    if loads.table_exists(spark, path):
-        stored = loads.read_stored(spark, path)
-        in_range = F.make_date("year", "month", F.lit(1)).between(F.lit(months[0]), F.lit(after))
-        emptied = stored.where(in_range).select(*parts).distinct().join(batch.select(*parts).distinct(), parts, "left_anti")
-        if not emptied.isEmpty():
-            loads.replace_table(stored.where(~in_range).unionByName(batch), path, parts)
-            return
-    loads.load_interval(batch, path, parts)
-
-
-def monthly_counts(stored: DataFrame) -> DataFrame:
+
+    def in_range(month: dict[str, str]) -> bool:
+        return months[0] <= date(int(month["year"]), int(month["month"]), 1) <= after
+
+    stored.replace_partitions(trips_with_month(batch), path, ["year", "month"], in_range)
+
+
+def monthly_counts(trips: DataFrame) -> DataFrame:
     """Stored trips per month, as ``(month_start, trips)``."""
-    return stored.groupBy(F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+    return trips.groupBy(F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
         F.count(F.lit(1)).alias("trips")
     )
 

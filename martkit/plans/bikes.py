@@ -154,7 +154,7 @@ def build_approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000
 
 def _store(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     root = output_dir or fresh_path(spark, "bikes")
-    return loads.replace_table(df, f"{root.rstrip('/')}/{name}", reads_target=False)
+    return loads.replace_table(df, f"{root.rstrip('/')}/{name}")
 
 
 def older_riders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

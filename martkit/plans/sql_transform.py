@@ -41,7 +41,7 @@ def run_transform(
     result = spark.sql(query, args=dict(args or {}), **dict(frames))
     exists = loads.table_exists(spark, path)
     if mode == "replace" or not exists:
-        return loads.replace_table(result, path, reads_target=False)
+        return loads.replace_table(result, path)
     if mode == "append":
         loads.load_append(result, path)
         return loads.read_stored(spark, path)

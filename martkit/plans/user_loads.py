@@ -45,7 +45,7 @@ def user_batch(log: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
 def _stage(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
     log = listening.read_log(spark, data_dir)
     path = fresh_path(spark, "users", name)
-    loads.replace_table(users_before(log), path, reads_target=False)
+    loads.replace_table(users_before(log), path)
     return path, user_batch(log)
 
 

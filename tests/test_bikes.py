@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators import loads
 from martkit.plans import bike_loads, bikes, reference_sql
 from tests.oracle import assert_same_rows
 
@@ -76,7 +77,7 @@ def test_month_reload_leaves_other_months(spark, scratch_dir):
     bike_loads.load_trip_months(trips, path, dt.date(2025, 1, 1), dt.date(2025, 2, 1))
     only_feb = trips.where("trip_id = 3")
     bike_loads.load_trip_months(only_feb, path, dt.date(2025, 2, 1), dt.date(2025, 2, 1))
-    got = sorted(r.trip_id for r in spark.read.parquet(path).collect())
+    got = sorted(r.trip_id for r in loads.read_stored(spark, path).collect())
     assert got == [1, 3]
 
 
@@ -110,7 +111,7 @@ def test_reloading_a_range_empties_months_without_trips(spark, scratch_dir):
     bike_loads.load_trip_months(trips, path, dt.date(2025, 1, 1), dt.date(2025, 3, 1))
     january = trips.where("trip_id = 0")
     bike_loads.load_trip_months(january, path, dt.date(2025, 1, 1), dt.date(2025, 2, 1))
-    assert sorted(r.trip_id for r in spark.read.parquet(path).collect()) == [0, 3]
+    assert sorted(r.trip_id for r in loads.read_stored(spark, path).collect()) == [0, 3]
 
 
 def test_a_stored_table_keeps_its_rows_when_the_job_runs_again(spark, data_root):

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from martkit.operators import loads
 from martkit.plans import churn, reference_sql, sql_transform
 from tests.oracle import assert_same_rows
 
@@ -23,7 +24,7 @@ def test_transform_load_modes(spark, scratch_dir):
     frames = {"src": base}
     sql_transform.run_transform(spark, "SELECT * FROM {src}", frames, path)
     sql_transform.run_transform(spark, "SELECT k, 'c' AS v, 2 AS o FROM {src} WHERE k = 2", frames, path, "append")
-    assert spark.read.parquet(path).count() == 3
+    assert loads.read_stored(spark, path).count() == 3
     got = sql_transform.run_transform(
         spark, "SELECT 2 AS k, 'z' AS v, 3 AS o UNION ALL SELECT 3, 'y', 1", {}, path, "upsert", keys=["k"]
     )

@@ -26,7 +26,7 @@ def _users(spark, rows):
 
 def test_upsert_is_idempotent_and_keeps_null_keys(spark, scratch_dir):
     path = os.path.join(scratch_dir, "users")
-    loads.replace_table(_users(spark, [(1, "free", 1), (2, "free", 1), (None, "paid", 1)]), path, reads_target=False)
+    loads.replace_table(_users(spark, [(1, "free", 1), (2, "free", 1), (None, "paid", 1)]), path)
     batch = _users(spark, [(2, "paid", 5), (2, "paid", 5), (3, "free", 6)])
     first = sorted(map(tuple, loads.load_upsert(batch, path, ["user_id"]).collect()), key=str)
     second = sorted(map(tuple, loads.load_upsert(batch, path, ["user_id"]).collect()), key=str)
@@ -36,7 +36,7 @@ def test_upsert_is_idempotent_and_keeps_null_keys(spark, scratch_dir):
 
 def test_failed_upsert_leaves_table_intact(spark, scratch_dir):
     path = os.path.join(scratch_dir, "users")
-    loads.replace_table(_users(spark, [(1, "free", 1)]), path, reads_target=False)
+    loads.replace_table(_users(spark, [(1, "free", 1)]), path)
     broken = _users(spark, [(1, "paid", 2)]).withColumn(
         "level", F.when(F.col("ts") > 0, F.raise_error(F.lit("bad batch"))).otherwise(F.col("level"))
     )
