@@ -125,12 +125,15 @@ def build_and_validate(spark: SparkSession, data_dir: str, output_dir: str | Non
     root = (output_dir or fresh_path(spark, "arrivals_star")).rstrip("/")
     sources = load_catalog(spark, source_specs(data_dir))
     fact, dims = publish_model(spark, sources, root)
-    return fact, validate_model(spark, fact, dims)
+    report = validate_model(spark, fact, dims)
+    loads.write_parquet(report, f"{root}/validation")
+    return fact, loads.read_stored(spark, f"{root}/validation", report.schema)
 
 
 def arrivals_star_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, store and validate the arrivals star; return the stored fact.
 
+    The whole report, uniqueness checks included, is stored as ``validation`` beside the model.
     Raises ``DataQualityError`` when a blocking check (rows, types, references) fails.
     """
     fact, report = build_and_validate(spark, data_dir, output_dir)

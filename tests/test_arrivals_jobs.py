@@ -40,3 +40,9 @@ def test_missing_source_fails(spark, data_root):
     specs[0] = SourceSpec(specs[0].name, "/nonexistent/border_arrivals.parquet")
     with pytest.raises(ValueError):
         arrivals_jobs.load_catalog(spark, specs)
+
+
+def test_star_job_stores_its_whole_report(spark, data_root, scratch_dir):
+    arrivals_jobs.arrivals_star_job(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    report = spark.read.parquet(f"{scratch_dir}/validation")
+    assert {row.check_name for row in report.collect()} == {"has_rows", "types", "unique_rows", "unique_key", "references"}
