@@ -19,6 +19,7 @@ from martkit.plans import (
     arrivals,
     arrivals_jobs,
     bike_loads,
+    bike_summaries,
     bikes,
     checks,
     churn,
@@ -42,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "arrivals_star_job": arrivals_jobs.arrivals_star_job,
     "arrivals_without_departure": arrivals.arrivals_without_departure,
     "artist_count": listening.artist_count,
+    "bike_summary_tables_job": bike_summaries.bike_summary_tables_job,
     "busiest_bike": bikes.busiest_bike,
     "check_has_rows": checks.check_has_rows,
     "check_not_null": checks.check_not_null,
@@ -90,6 +92,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "log_load_errors": raw_log.log_load_errors,
     "older_riders": bikes.older_riders,
     "oldest_rider": bikes.oldest_rider,
+    "overstays_by_country": arrivals.overstays_by_country,
     "play_extract": sessions.play_extract,
     "plays_per_artist": listening.plays_per_artist,
     "popular_entry_modes": arrivals.popular_entry_modes,

@@ -16,6 +16,7 @@ Single writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.operators import stored
 from martkit.operators.relational import pick_per_key
+from martkit.session import warehouse_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -174,21 +176,30 @@ def load_interval(batch: DataFrame, path: str, partition_by: Sequence[str]) -> N
     write_partitioned(batch, path, partition_by, mode="overwrite", dynamic=True)
 
 
-def replace_table_as(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Rebuild a catalog table from a query, taking its schema from the query."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def replace_table_as(spark: SparkSession, name: str, df: DataFrame, path: str | None = None) -> DataFrame:
+    """Rebuild a catalog table from a query, taking its schema from the query.
+
+    With ``path``, a new folder, the table's files go there and those of its predecessor stay.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return spark.table(name)
 
 
 def reset_tables(spark: SparkSession, database: str, tables: dict[str, StructType], location: str | None = None) -> None:
-    """Create a namespace and (re)create its declared, empty Parquet tables."""
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Create a namespace and (re)create its declared, empty Parquet tables.
+
+    Each table gets a new folder below ``location`` (by default the warehouse), so dropping it later
+    deletes no files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    root = (location or warehouse_path(spark, database)).rstrip("/")
     for name, schema in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", schema=schema, source="parquet")
+        path = f"{root}/{name}-{uuid.uuid4().hex}"
+        spark.catalog.createTable(f"{database}.{name}", path=path, schema=schema, source="parquet")
 
 
 def write_clustered(

@@ -11,6 +11,7 @@ against them, which Spark broadcasts by its size check.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -489,3 +490,34 @@ def build_arrivals_by_port_month(fact: DataFrame) -> DataFrame:
 
 def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_arrivals_by_port_month(fact_arrivals(spark, data_dir))
+
+
+def build_overstays_by_country(fact: DataFrame, codes: DataFrame, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """Per country of origin, the arrivals who left after their admission ended or haven't left by ``as_of``.
+
+    An admission ends on the date that ``dtaddto`` gives as month, day and year; with anything else in
+    it, such as "D/S" (duration of status), the admission has no end and counts as an arrival only.
+    """
+    is_date = F.col("dtaddto").rlike("^[0-9]{8}") & (F.char_length("dtaddto") == 8)
+    iso = F.concat_ws("-", F.substring("dtaddto", 5, 4), F.substring("dtaddto", 1, 2), F.substring("dtaddto", 3, 2))
+    stays = fact.withColumn("admitted_to", F.when(is_date, iso.try_cast("date")))
+    still_here = F.col("departure_date").isNull() & (F.col("admitted_to") < F.lit(as_of))
+    counts = stays.groupBy("orig_country_code").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count("admitted_to").alias("limited_arrivals"),
+        F.count_if(F.col("departure_date") > F.col("admitted_to")).alias("left_late"),
+        F.count_if(still_here).alias("not_left"),
+    )
+    names = (
+        codes.where("list_name = 'country'")
+        .groupBy(F.col("code").try_cast("int").alias("orig_country_code"))
+        .agg(F.min(F.trim("label")).alias("country_name"))
+    )
+    share = F.try_divide(F.col("left_late") + F.col("not_left"), F.col("limited_arrivals"))
+    return counts.join(names, "orig_country_code", "left").select(
+        "orig_country_code", "country_name", "arrivals", "limited_arrivals", "left_late", "not_left", share.alias("overstay_share")
+    )
+
+
+def overstays_by_country(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    return build_overstays_by_country(fact_arrivals(spark, data_dir), _src(spark, data_dir, "arrival_codes"), as_of)

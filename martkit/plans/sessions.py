@@ -39,6 +39,8 @@ EXTRACT_COLUMNS = [
 
 # The default of spark.sql.sources.bucketing.maxBuckets.
 MAX_BUCKETS = 100_000
+# Over how many slots the listeners of one song are spread.
+LISTENER_SLOTS = 16
 
 
 def artist_rows(log: DataFrame) -> DataFrame:
@@ -182,30 +184,21 @@ def session_lookup_job(
     table as stored.
 
     ``buckets`` is the number of files of each table; by default it follows the session's shuffle
-    partitions, up to the most buckets that Spark accepts. Listeners are bucketed by song and user,
-    so those of a popular song are spread over all buckets.
+    partitions, up to the most buckets that Spark accepts. The ``stored_*`` functions answer from
+    these tables. Spark skips buckets only where one column decides about them, so the tables of users
+    and listeners have a ``slot`` made from their key; a popular song's listeners take several slots.
     """
     root = (output_dir or fresh_path(spark, "sessions")).rstrip("/")
     n = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     log = listening.read_log(spark, data_dir)
     write_extract(log, f"{root}/extract_csv")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    loads.write_clustered(
-        build_user_session_table(log),
-        f"{database}.user_session",
-        n,
-        ["session_id", "user_id"],
-        ["session_id", "user_id", "item_in_session"],
-        f"{root}/user_session",
-    )
-    loads.write_clustered(
-        build_song_listener_table(log),
-        f"{database}.song_listener",
-        n,
-        ["song", "user_id"],
-        ["song", "user_id"],
-        f"{root}/song_listener",
-    )
+    user_sessions = build_user_session_table(log).withColumn("slot", F.xxhash64("session_id", "user_id"))
+    order = ["session_id", "user_id", "item_in_session"]
+    loads.write_clustered(user_sessions, f"{database}.user_session", n, ["slot"], order, f"{root}/user_session")
+    share = F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_SLOTS))
+    listeners = build_song_listener_table(log).withColumn("slot", F.xxhash64("song", share))
+    loads.write_clustered(listeners, f"{database}.song_listener", n, ["slot"], ["song", "user_id"], f"{root}/song_listener")
     return loads.write_clustered(
         build_session_item_table(log),
         f"{database}.session_item",
@@ -214,3 +207,25 @@ def session_lookup_job(
         ["session_id", "item_in_session"],
         f"{root}/session_item",
     )
+
+
+def stored_song_at(spark: SparkSession, session_id: int, item_in_session: int, database: str = "listening_lookup") -> DataFrame:
+    """Artist, song and length at a session and item, from one bucket of the stored table."""
+    rows = spark.table(f"{database}.session_item")
+    found = rows.where((F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session))
+    return found.select("artist", "song", "length")
+
+
+def stored_playlist(spark: SparkSession, user_id: str, session_id: int, database: str = "listening_lookup") -> DataFrame:
+    """The songs of a user's session in item order, from one bucket of the stored table."""
+    slot = F.xxhash64(F.lit(session_id).cast("bigint"), F.lit(user_id))
+    key = (F.col("slot") == slot) & (F.col("session_id") == session_id) & (F.col("user_id") == user_id)
+    rows = spark.table(f"{database}.user_session").where(key)
+    return rows.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
+
+
+def stored_listeners(spark: SparkSession, song: str, database: str = "listening_lookup") -> DataFrame:
+    """The identified users who listened to a song, from the few buckets that can hold them."""
+    slots = [F.xxhash64(F.lit(song), F.lit(share).cast("bigint")) for share in range(LISTENER_SLOTS)]
+    rows = spark.table(f"{database}.song_listener").where(F.col("slot").isin(*slots) & (F.col("song") == song))
+    return rows.select("user_id", "first_name", "last_name")

@@ -30,6 +30,7 @@ ORACLE_QUERIES = [
     "popular_visa_types",
     "top_airline_per_country",
     "arrivals_by_port_month",
+    "overstays_by_country",
 ]
 
 

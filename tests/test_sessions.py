@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -52,3 +53,29 @@ def test_play_extract_query(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "odd")
     df = sessions.play_extract(spark, data_dir, os.path.join(scratch_dir, "x"))
     assert_same_rows(df, data_dir, reference_sql("play_extract"))
+
+
+def test_stored_tables_answer_lookups_from_few_buckets(spark, data_root, scratch_dir, capsys):
+    data_dir = os.path.join(data_root, "sf0.01")
+    names = {"output_dir": scratch_dir, "database": "lookup_buckets", "buckets": 64}
+    sessions.session_lookup_job(spark, data_dir, **names)
+    log = sessions.listening.read_log(spark, data_dir)
+    first = sessions.artist_rows(log).orderBy("sessionId", "itemInSession").first()
+    user = sessions.artist_rows(log).where("userId != ''").orderBy("sessionId", "userId").first()
+    song = sessions.most_listened_song(log).first().song
+    database = "lookup_buckets"
+    lookups = [
+        (sessions.stored_song_at(spark, first.sessionId, first.itemInSession, database), sessions.song_at_session_item(spark, data_dir), 1),
+        (sessions.stored_playlist(spark, user.userId, user.sessionId, database), sessions.session_playlist(spark, data_dir), 1),
+        (sessions.stored_listeners(spark, song, database), sessions.song_listeners(spark, data_dir), sessions.LISTENER_SLOTS),
+    ]
+    # Spark skips buckets either way, but names them in the plan only when this is off.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    for stored, scanned, most in lookups:
+        capsys.readouterr()
+        stored.explain("formatted")
+        plan = capsys.readouterr().out
+        read, all_buckets = map(int, re.search(r"SelectedBucketsCount: (\d+) out of (\d+)", plan).groups())
+        assert read <= most and all_buckets == 64
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, scanned.collect())) != []
+    spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
