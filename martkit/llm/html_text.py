@@ -1,17 +1,20 @@
 """Extract the main text of web pages with two passes of block rules.
 
-A page is cut into blocks of text at its block-level tags. The first pass labels each block on
-its own. Mark-up decides where it says what a block is: menus, forms, adverts, comments and the
-like are boilerplate, and where a page marks its article, the article is content and the rest is
-not. A form, or an element named like boilerplate, that encloses most of the page's content is part
-of the layout and decides nothing. All other blocks are judged by link density, length and the density of stop words; short
-ones stay undecided. Stop words don't count where the page's language has none here. The second pass gives undecided blocks the label of their nearest decided
-neighbours.
+A page is cut into blocks of text at its block-level tags. Mark-up only rules out what it names as
+something else than the article: menus, forms, adverts, comments and the like, and where a page marks its
+article, what stands outside. A form, or an element named like boilerplate, that encloses most of the
+page's content is part of the layout and rules out nothing.
+
+The first pass judges each remaining block on its own by link density, length and the density of stop
+words; short ones stay undecided. Stop words don't count where the page's language has none here. The
+second pass gives undecided blocks the label of their nearest decided neighbours. Mark-up is read in one
+pass forward, so broken pages take no longer than others.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -76,9 +79,9 @@ ASIDE_HINTS = re.compile(
 )
 #: Boilerplate that can well be longer than the article.
 COMMENT_HINTS = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|disqus|related|respond)(?=$|[\s_-])")
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
-)
+MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+#: What ends a tag, or starts a quoted value in which ">" does not end it.
+TAG_STOP = re.compile(r">|=\s*([\"'])")
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 WORD = re.compile(r"\w+")
 #: Letters of scripts beyond Latin, Greek and Cyrillic, whose languages have no stop words here.
@@ -86,6 +89,8 @@ FAR_LETTERS = re.compile(r"[^\W\d_\u0000-\u052f\u1e00-\u1fff]")
 
 SHORT_CHARS = 70
 MAX_LINK_DENSITY = 0.3
+#: The same within a marked article, where paragraphs can be full of references.
+MAX_ARTICLE_LINK_DENSITY = 0.6
 MIN_STOP_DENSITY = 0.2
 #: An element with more than this share of the page's content encloses it.
 ENCLOSING_SHARE = 0.7
@@ -154,11 +159,26 @@ def settled_places(elements: list[Element], chars: list[int]) -> list[str]:
     return places
 
 
+def tag_end(html: str, position: int) -> int:
+    """Where the ">" of a tag is whose name ends at ``position``; the end of the page if the tag is cut off.
+
+    A quote that nothing closes is taken as part of the tag, not as the start of a value. Only the last
+    quote of a page can be like that, so all tags together are read once.
+    """
+    while stop := TAG_STOP.search(html, position):
+        if not stop[1]:
+            return stop.start()
+        closing = html.find(stop[1], stop.end())
+        position = stop.end() if closing < 0 else closing + 1
+    return len(html)
+
+
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in their order."""
     elements = [Element("", 0, "")]
     chars = [0]
     open_elements = [0]  # indexes of the elements around the current text
+    open_names = Counter()
     found: list[tuple[Block, int]] = []
     pieces: list[str] = []
     link_chars, in_link, leaf_aside, heading = 0, False, False, False
@@ -177,14 +197,17 @@ def page_blocks(html: str) -> list[Block]:
         link_chars += len(run) if in_link else 0
         if not tag:
             break
-        position = tag.end()
-        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3]
+        closing, name = tag[1], (tag[2] or "").lower()
         if not name:
+            end = html.find("-->" if tag[0] == "<!--" else ">", tag.end())
+            position = len(html) if end < 0 else end + (3 if tag[0] == "<!--" else 1)
             continue
+        end = tag_end(html, tag.end())
+        attributes, position = html[tag.end() : end], end + 1
         if name in SILENT and not closing:
             if not attributes.endswith("/"):
-                end = re.compile(rf"(?i)</{re.escape(name)}\s*>").search(html, position)
-                position = end.end() if end else len(html)
+                last = re.compile(rf"(?i)</{re.escape(name)}(?=[\s/>])").search(html, position)
+                position = tag_end(html, last.end()) + 1 if last else len(html)
             continue
         if name == "a":
             in_link = not closing
@@ -200,9 +223,11 @@ def page_blocks(html: str) -> list[Block]:
         leaf_aside, heading = False, re.fullmatch("h[1-6]", name) is not None and not closing
         if closing:
             # Stray closing tags are ignored; a closing tag also ends what was left open inside.
-            if any(name == elements[i].name for i in open_elements):
-                while elements[open_elements.pop()].name != name:
-                    pass
+            while open_names[name]:
+                last_name = elements[open_elements.pop()].name
+                open_names[last_name] -= 1
+                if last_name == name:
+                    break
             continue
         if name in ASIDE:
             aside = "always"
@@ -211,22 +236,34 @@ def page_blocks(html: str) -> list[Block]:
         elements.append(Element(name, open_elements[-1], aside))
         chars.append(0)
         open_elements.append(len(elements) - 1)
+        open_names[name] += 1
     end_block()
     places = settled_places(elements, chars)
-    return [block if block.place else block._replace(place=places[i]) for block, i in found]
+    blocks = [block if block.place else block._replace(place=places[i]) for block, i in found]
+    if has_article(blocks):
+        blocks = [block if block.place else block._replace(place="aside") for block in blocks]
+    return blocks
+
+
+def has_article(blocks: list[Block]) -> bool:
+    return any(block.place == "article" for block in blocks)
 
 
 def first_labels(blocks: list[Block]) -> list[bool | None]:
-    """Whether each block is content, judged on its own; None where that can't be told."""
-    marked = any(block.place == "article" for block in blocks)
+    """Whether each block is content, judged on its own; None where that can't be told.
+
+    Within a marked article, short links and long blocks with few stop words (tables, code, names) are
+    left to their neighbours.
+    """
+    marked = has_article(blocks)
+    max_links = MAX_ARTICLE_LINK_DENSITY if marked else MAX_LINK_DENSITY
     labels: list[bool | None] = []
     sparse = []  # long blocks with few stop words
     for i, block in enumerate(blocks):
-        if block.place == "aside" or marked:
-            labels.append(block.place == "article")
-        elif block.link_chars > MAX_LINK_DENSITY * len(block.text):
+        short = len(block.text) < SHORT_CHARS or block.heading
+        if block.place == "aside" or block.link_chars > max_links * len(block.text) and not (marked and short):
             labels.append(False)
-        elif len(block.text) < SHORT_CHARS or block.heading:
+        elif short:
             labels.append(None)
         else:
             words = WORD.findall(block.text.lower())
@@ -238,7 +275,7 @@ def first_labels(blocks: list[Block]) -> list[bool | None]:
     known = sum(len(block.text) for block, label in zip(blocks, labels) if label) >= sum(len(blocks[i].text) for i in sparse)
     for i in sparse:
         text = blocks[i].text
-        labels[i] = not known or 2 * len(FAR_LETTERS.findall(text)) > len(text)
+        labels[i] = not known or 2 * len(FAR_LETTERS.findall(text)) > len(text) or (None if marked else False)
     return labels
 
 
@@ -246,9 +283,12 @@ def settled_labels(labels: list[bool | None], blocks: list[Block]) -> list[bool]
     """Give undecided blocks the label of the nearest decided neighbour, the earlier one if both are as near.
 
     A heading belongs to what follows it. Blocks that the mark-up sets aside say nothing about their
-    neighbours. Where nothing is decided, everything undecided is content.
+    neighbours. Where nothing is decided, or nothing of a marked article is found to be content,
+    everything undecided is content.
     """
     decided = [i for i, block in enumerate(blocks) if labels[i] is not None and block.place != "aside"]
+    if has_article(blocks) and True not in labels:
+        decided = []
     settled, passed = [], 0
     for i, label in enumerate(labels):
         while passed < len(decided) and decided[passed] < i:

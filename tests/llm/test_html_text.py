@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from martkit.llm.html_text import extract_text, main_text
@@ -43,6 +45,14 @@ PAGES = {
         f"<article><p>{PROSE}</article><div class=related><article>{MORE}</article><article>{MORE}</article></div>",
         PROSE,
     ),
+    "link list in the article": (
+        f"<article><h1>Trip</h1><p>{PROSE}<p><a href=1>Photo</a><p>Rome - Oslo<p>{MORE}<div>" + "<a href=2>More to read about that</a> " * 9 + "</div></article>",
+        f"Trip {PROSE} Photo Rome - Oslo {MORE}",
+    ),
+    "table in the article": (f"<article><p>{PROSE}<pre>{'x = 1; ' * 20}</pre><p>{MORE}</article>", f"{PROSE} {('x = 1; ' * 20).strip()} {MORE}"),
+    "article of short and linked blocks": ("<article><p>One.<p>" + "<a href=2>More to read</a> " * 9 + "</article>", "One."),
+    "unclosed quote": (f"<p>{PROSE}<p class='a>b</p><p>{MORE}", f"{PROSE} b {MORE}"),
+    "closed quote around a bracket": (f"<p title='a > b' class=x\"y>{PROSE}", PROSE),
     "cut off": ("<article><p>Text that en", "Text that en"),
     "unclosed script": ("<p>Text.<script>var a", "Text."),
     "plain text": ("just words", "just words"),
@@ -85,3 +95,11 @@ def test_long_and_null_pages_in_a_table(spark):
     texts = {r.page_id: r.text for r in rows.select("page_id", extract_text(rows.html).alias("text")).collect()}
     assert texts == {1: " ".join([PROSE] * 5000), 2: ""}
     assert rows.limit(0).select(extract_text(rows.html)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<p class='", "</section>", "<script ", "<!-", "<b", "<div></section>", "&#", "<a x=\" "])
+def test_broken_markup_takes_linear_time(piece):
+    main_text(piece)
+    start = time.process_time()
+    main_text(f"<p>{PROSE}</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
