@@ -26,6 +26,7 @@ from martkit.plans import (
     listening,
     listening_jobs,
     profiles,
+    recommendations,
     sessions,
     sql_transform,
     user_levels,
@@ -42,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "arrivals_by_port_month": arrivals.arrivals_by_port_month,
     "arrivals_star_job": arrivals_jobs.arrivals_star_job,
     "arrivals_without_departure": arrivals.arrivals_without_departure,
+    "artist_recommendations": recommendations.artist_recommendations,
     "artist_count": listening.artist_count,
     "bike_summary_tables_job": bike_summaries.bike_summary_tables_job,
     "busiest_bike": bikes.busiest_bike,
