@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martkit.llm.wordhash import CASED, running_sums, span_hashes, text_blocks
+from martkit.llm.wordhash import CASED, running_sums, text_blocks, word_hashes
 from martkit.sources.files import read_table
 
 MARK = "▁"
@@ -147,7 +147,7 @@ class WordEncoder:
             filled = ~(np.isin(starts, offsets[:-1][np.diff(offsets) == 1]))
             starts, stops = starts[filled], stops[filled]
             hashes, at, inverse = np.unique(
-                span_hashes(running_sums(content, CASED), starts, stops), return_index=True, return_inverse=True
+                word_hashes(content, running_sums(content, CASED), starts, stops, CASED), return_index=True, return_inverse=True
             )
             if len(self.places) > REMEMBERED_WORDS:
                 self.forget()
