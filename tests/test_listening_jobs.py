@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def test_star_job_fact_matches_sql_and_reruns(spark, data_root, folder, scratch_
     assert spark.table(f"{db}.users").count() > 0
 
 
+def test_song_folders_are_written_by_many_tasks(spark, data_root, scratch_dir):
+    listening_jobs.listening_star_job(spark, os.path.join(data_root, "sf0.001"), scratch_dir, database="star_tasks")
+    files = list(Path(scratch_dir, "songs").glob("year=*/artist_id=*/part-*"))
+    # A file's name starts with the number of its task, and each folder has one file.
+    assert len({file.name[:10] for file in files}) > 8
+    assert len({file.parent for file in files}) == len(files)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_checks_job_matches_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
