@@ -69,3 +69,22 @@ def test_scheduled_load_counts_each_play_once_and_repeats_nothing(spark, scratch
     for _ in range(2):
         ledger = scheduled_load.scheduled_log_load(spark, files, f"{scratch_dir}/catalog", f"{scratch_dir}/tables")
         assert sorted(map(tuple, ledger.collect())) == [("a.json", 4, 2, 2, 2, 1), ("b.json", 3, 1, 2, 3, 2)]
+
+
+def test_scheduled_load_shuffles_a_large_catalog_once(spark, scratch_dir):
+    spark.createDataFrame([("S", "A", 200), ("S", "A", 9), (None, "A", 7)], scheduled_load.SONG_COLUMNS).write.parquet(f"{scratch_dir}/songs")
+    plays = spark.createDataFrame(
+        [("S", "A", 200.9, 1), ("S", "A", 200.1, 1), ("S", "A", 9.5, 2), ("S", "B", 9.5, 3), (None, "A", 7.0, 4), ("S", "A", None, 5)],
+        "song string, artist string, length double, itemInSession int",
+    ).selectExpr("*", "1L AS sessionId", "1L AS ts")
+    songs = scheduled_load.staged_songs(spark, scratch_dir, large=1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = scheduled_load.matched_plays(plays, songs)
+        above_cache = matched._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert above_cache.count("Exchange hashpartitioning(song") == above_cache.count("Sort [song") == 1  # the plays' own
+        assert sorted(row.itemInSession for row in matched.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        songs.unpersist()
